@@ -21,8 +21,12 @@ from clickwise.operators import recommend as rc
 from clickwise.operators import split as sp
 from clickwise.operators import trailing as tr
 from clickwise.operators import windows as wn
+from clickwise.plans import consumer, training
+from clickwise.session import work_dir
 from clickwise.sources import interactions as src
 from clickwise.sources import messages as msg
+from clickwise.streaming import capture
+from clickwise.streaming import trailing as strail
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -309,3 +313,123 @@ def rating_rmse(spark, data_dir):
 def holdout_score_rmse(spark, data_dir):
     test = _split(spark, data_dir).where(F.col("split") == "test")
     return mt.rmse(mt.score_pairs(test, _scores(spark, data_dir)), count_name="scored_pairs")
+
+
+# --- model training and evaluation ---------------------------------------
+
+
+def als_fit(spark, data_dir):
+    return training.als_factor_job(_interactions(spark, data_dir))
+
+
+def als_predict(spark, data_dir):
+    return training.als_validation_predictions(_interactions(spark, data_dir))
+
+
+def als_candidates(spark, data_dir):
+    return training.als_refit_candidates(_interactions(spark, data_dir))
+
+
+def train_and_evaluate(spark, data_dir):
+    return training.train_and_evaluate(_interactions(spark, data_dir))
+
+
+def messages_to_evaluation(spark, data_dir):
+    """Decode the topic into interaction rows, store them, and train on the
+    stored folder exactly as on captured interactions."""
+    folder = work_dir(spark, "interactions")
+    src.write_interactions(evops.interaction_rows(_messages(spark, data_dir)), folder)
+    return training.train_and_evaluate(src.scan_interactions(spark, folder))
+
+
+def mean_rating_baseline_metrics(spark, data_dir):
+    return training.mean_rating_baseline(_split(spark, data_dir))
+
+
+# --- streams and sinks -------------------------------------------------------
+
+
+def _message_stream(spark, data_dir, max_files_per_trigger: int | None = None):
+    opts = {"pathGlobFilter": "event_messages.parquet"}
+    if max_files_per_trigger:
+        opts["maxFilesPerTrigger"] = str(max_files_per_trigger)
+    return msg.read_message_stream(spark, "parquet", path=data_dir, options=opts)
+
+
+def _saved_state_stream(spark, data_dir):
+    schema = spark.read.parquet(table_path(data_dir, "consumer_state")).schema
+    return spark.readStream.schema(schema).option("pathGlobFilter", "consumer_state.parquet").parquet(data_dir)
+
+
+def _drain(spark, stream, name, **kw):
+    out, ckpt = work_dir(spark, name), work_dir(spark, f"{name}-checkpoint")
+    capture.start_sink(stream, out, ckpt, available_now=True, **kw).awaitTermination()
+    return spark.read.parquet(out)
+
+
+def message_stream_read(spark, data_dir):
+    return _drain(spark, _message_stream(spark, data_dir), "messages")
+
+
+def interaction_capture_stream(spark, data_dir):
+    return _drain(spark, capture.interaction_capture(_message_stream(spark, data_dir)), "interactions")
+
+
+def window_feature_stream(spark, data_dir):
+    return _drain(spark, capture.window_features(_message_stream(spark, data_dir)), "features")
+
+
+def watermarked_event_counts(spark, data_dir):
+    return window_feature_stream(spark, data_dir)
+
+
+def dual_stream_job(spark, data_dir):
+    """Both streams from one topic; returns the rows each one wrote."""
+    messages = _message_stream(spark, data_dir)
+    i_out, f_out = work_dir(spark, "interactions"), work_dir(spark, "features")
+    capture.run_dual_stream(
+        messages, i_out, work_dir(spark, "interactions-checkpoint"), f_out, work_dir(spark, "features-checkpoint"),
+        available_now=True,
+    )
+    i_rows = spark.read.parquet(i_out).groupBy().agg(F.count(F.lit(1)).alias("rows")).select(F.lit("interactions").alias("query"), "rows")
+    f_rows = spark.read.parquet(f_out).groupBy().agg(F.count(F.lit(1)).alias("rows")).select(F.lit("window_features").alias("query"), "rows")
+    return i_rows.unionByName(f_rows)
+
+
+def keyed_event_publish(spark, data_dir):
+    """Publish accepted events keyed by user into a folder; returns what was written."""
+    folder = work_dir(spark, "published")
+    tz = spark.conf.get("spark.sql.session.timeZone")
+    msg.publish_messages(msg.keyed_messages(_accepted(spark, data_dir), tz), fmt="parquet", path=folder)
+    return spark.read.parquet(folder)
+
+
+def trailing_counts_stream(spark, data_dir):
+    accepted = evops.accepted_events(_message_stream(spark, data_dir))
+    return _drain(spark, strail.trailing_counts_stream(accepted), "trailing")
+
+
+def trailing_feature_consumer(spark, data_dir):
+    """The consumer job resumed from the stored consumer state; returns the
+    trailing-count rows it emitted (rejects, late events and the new saved
+    state are written beside them)."""
+    paths = consumer.ConsumerPaths(
+        counts=work_dir(spark, "consumer-counts"),
+        late=work_dir(spark, "consumer-late"),
+        rejects=work_dir(spark, "consumer-rejects"),
+        state=work_dir(spark, "consumer-state"),
+        counts_checkpoint=work_dir(spark, "consumer-counts-checkpoint"),
+        rejects_checkpoint=work_dir(spark, "consumer-rejects-checkpoint"),
+    )
+    consumer.run_trailing_consumer(_message_stream(spark, data_dir), _saved_state_stream(spark, data_dir), paths)
+    return spark.read.parquet(paths.counts).drop("batch_id")
+
+
+def feature_backfill(spark, data_dir):
+    paths = consumer.BackfillPaths(
+        decoded=work_dir(spark, "backfill-decoded"),
+        interactions=work_dir(spark, "backfill-interactions"),
+        rejects=work_dir(spark, "backfill-rejects"),
+        features=work_dir(spark, "backfill-features"),
+    )
+    return consumer.feature_backfill(_messages(spark, data_dir), paths)
