@@ -54,7 +54,11 @@ def decoded_messages(messages: DataFrame) -> DataFrame:
     base = _with_payload(messages)
     fields = [_field(name, kind).alias(name if name != "event_time" else "time_text") for name, kind in ev.EVENT_FIELDS]
     passthrough = [c for c in ("key", "value", "topic", "partition", "offset", "timestamp") if c in messages.columns]
-    decoded = base.select(*passthrough, F.col(_IS_OBJECT), *fields)
+    # The fields come out of a one-row generator.  A filter on them (accepted
+    # or rejected) then stays above it; pushed further down, the optimizer
+    # would inline the JSON parse into every condition and parse each payload
+    # once per condition instead of once.
+    decoded = base.select(*passthrough, F.inline(F.array(F.struct(F.col(_IS_OBJECT), *fields))))
     decoded = decoded.withColumn("event_time", ev.parse_event_time(F.col("time_text")))
     reason = (
         F.when(~F.col(_IS_OBJECT), F.lit("payload"))

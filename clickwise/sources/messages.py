@@ -36,9 +36,24 @@ MESSAGE_SCHEMA = StructType(
 MESSAGE_COLUMNS = tuple(f.name for f in MESSAGE_SCHEMA.fields)
 
 
-def read_messages(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def spread_scan(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin a scan that yields fewer partitions than the cluster has
+    cores (a single large file with one row group reads as one task).
+
+    Payload decoding is the expensive step, so it should run on every core.  A
+    scan of a real topic dump already has many more splits than cores and is
+    returned untouched, so no shuffle is added at scale.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
+def read_messages(spark: SparkSession, path: str, fmt: str = "parquet", spread: bool = True) -> DataFrame:
     """Stored messages as a batch DataFrame."""
-    return spark.read.format(fmt).schema(MESSAGE_SCHEMA).load(path).select(*MESSAGE_COLUMNS)
+    df = spark.read.format(fmt).schema(MESSAGE_SCHEMA).load(path).select(*MESSAGE_COLUMNS)
+    return spread_scan(df) if spread else df
 
 
 def _kafka_options(options: dict[str, str] | None) -> dict[str, str]:
