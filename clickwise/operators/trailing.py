@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 
 from clickwise import settings
 from clickwise.operators.scan import Running, running_aggregates
+from clickwise.session import checkpoint_root
 
 COUNT_NAMES = tuple(settings.COUNT_COLUMNS.values())
 _TYPES = tuple(settings.COUNT_COLUMNS.items())
@@ -47,6 +48,18 @@ def _check(lateness_us: int, window_us: int) -> None:
         raise ValueError("the per-user lateness must not exceed the trailing window")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write an intermediate result to the shared checkpoint folder and read it
+    back with its lineage cut.
+
+    The scans below read their input more than once; without this, every read
+    would re-run the whole upstream plan (for messages, the JSON parse), and a
+    lost executor would recompute it from the source.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _events(events: DataFrame, arrival_block: int) -> DataFrame:
     return events.select(
         "partition",
@@ -84,7 +97,7 @@ def with_user_watermark(
 ) -> DataFrame:
     """Accepted events plus ``_uid``, ``_t`` (micros), ``_M`` (running max, micros),
     ``is_late`` and the ``max_event_time`` / ``watermark`` timestamps."""
-    ev = _events(events, arrival_block)
+    ev = materialize(_events(events, arrival_block))
     seeds = None
     if saved is not None:
         seeds = _seed(saved, [F.col("user_id").cast("bigint").alias("_uid"), F.unix_micros("max_event_time").alias("_M")])
@@ -143,7 +156,7 @@ def trailing_event_counts(
     max_event_time seeds M.  Saved count columns are not used.
     """
     _check(lateness_us, window_us)
-    st = with_user_watermark(events, saved, lateness_us, arrival_block)
+    st = materialize(with_user_watermark(events, saved, lateness_us, arrival_block))
 
     # Accepted-so-far per type, in arrival order.
     not_late = ~F.col("is_late")
@@ -158,7 +171,7 @@ def trailing_event_counts(
             *[F.count_if(F.col("event_type") == F.lit(t)).alias(f"_c_{name}") for t, name in _TYPES]
         )
         seeds = _seed(seed_counts, ["_uid", *[f"_c_{name}" for _, name in _TYPES]])
-    acc = running_aggregates(st, ["_uid"], ["partition", "_ablk"], [F.col("offset")], specs, seeds)
+    acc = materialize(running_aggregates(st, ["_uid"], ["partition", "_ablk"], [F.col("offset")], specs, seeds))
 
     # Fallen out of the window: value rows are accepted, non-late events (and
     # saved events); lookup rows carry each event and its threshold M - window.
