@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 from clickwise import settings
 from clickwise.operators.scan import Running, running_aggregates
-from clickwise.session import checkpoint_root
+from clickwise.session import materialize
 
 COUNT_NAMES = tuple(settings.COUNT_COLUMNS.values())
 _TYPES = tuple(settings.COUNT_COLUMNS.items())
@@ -48,18 +48,6 @@ def _check(lateness_us: int, window_us: int) -> None:
         raise ValueError("the per-user lateness must not exceed the trailing window")
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write an intermediate result to the shared checkpoint folder and read it
-    back with its lineage cut.
-
-    The scans below read their input more than once; without this, every read
-    would re-run the whole upstream plan (for messages, the JSON parse), and a
-    lost executor would recompute it from the source.
-    """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def _events(events: DataFrame, arrival_block: int) -> DataFrame:
     return events.select(
         "partition",

@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
@@ -77,3 +77,18 @@ def local_path(path: str) -> str:
 
 def is_local_fs(path: str) -> bool:
     return path.startswith("/") or path.startswith("file:") or os.path.isabs(path)
+
+
+def materialize(df: DataFrame, name: str = "intermediate") -> DataFrame:
+    """Write an intermediate result as Parquet under the shared checkpoint
+    folder and read it back, which cuts its lineage.
+
+    Multi-pass jobs read some inputs several times; without this every read
+    would re-run the whole upstream plan (for messages, the JSON parse), and a
+    lost executor would recompute it from the source.  A plain write runs the
+    plan once, where an eager RDD checkpoint of an unpersisted plan runs it
+    twice.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
