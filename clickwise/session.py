@@ -8,7 +8,6 @@ is a folder of our own created and registered.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -66,19 +65,6 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{root}/clickwise/{name}-{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so local helpers can use a path."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
-def is_local_fs(path: str) -> bool:
-    return path.startswith("/") or path.startswith("file:") or os.path.isabs(path)
-
-
 def materialize(df: DataFrame, name: str = "intermediate") -> DataFrame:
     """Write an intermediate result as Parquet under the shared checkpoint
     folder and read it back, which cuts its lineage.

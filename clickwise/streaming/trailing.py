@@ -30,15 +30,12 @@ from pyspark.sql.types import (
     StringType,
     StructField,
     StructType,
-    TimestampType,
 )
 
 from clickwise import settings
 
 _TYPES = tuple(settings.COUNT_COLUMNS.items())
 
-SAVED_EVENT = StructType([StructField("event_type", StringType()), StructField("event_time", TimestampType())])
-
 # Rows fed to the state function: events (src 1) and seeds (src 0).
 INPUT_SCHEMA = StructType(
     [
