@@ -11,9 +11,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickwise.llm.contamination import find_contamination
 from clickwise.llm.language import label_languages, train_languages
+from clickwise.llm.line_dedup import deduplicate_lines
+from clickwise.llm.main_text import extract_main_text
 from clickwise.llm.packing import pack_documents
+from clickwise.llm.personal_data import find_personal_data, train_detector
 from clickwise.llm.quality import judge_quality
+from clickwise.llm.simhash import group_near_duplicates
 from clickwise.llm.urls import judge_urls
 
 #: Host, path and verdict of each rule for page URLs.
@@ -67,3 +72,44 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_languages(docs.select("doc_id", "text"), model).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", F.col("lang_score").alias("score")
     )
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page and its length in code points."""
+    pages = extract_main_text(read(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("bigint").alias("n_chars"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SimHash fingerprint and near-duplicate group of every document."""
+    groups = group_near_duplicates(read(spark, data_dir, "documents"))
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the items they hold."""
+    return find_contamination(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and places of personal data in every document.  The counts and
+    base_sha256 cover strict finds, ``spans`` also those of the trained trees."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    found = find_personal_data(docs, train_detector(docs))
+    strict = F.filter("pii_spans", lambda s: s["strict"])
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["begin"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(strict, lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id", *map(count, ("email", "ip", "card", "phone")),
+        F.sha2(listed(strict), 256).alias("base_sha256"), listed(F.col("pii_spans")).alias("spans"),
+    )
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without lines that came earlier in the corpus."""
+    return deduplicate_lines(read(spark, data_dir, "documents")).select("doc_id", "text", "n_removed_lines")
