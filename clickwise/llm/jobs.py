@@ -18,6 +18,7 @@ from clickwise.llm.main_text import extract_main_text
 from clickwise.llm.packing import pack_documents
 from clickwise.llm.personal_data import find_personal_data, train_detector
 from clickwise.llm.quality import judge_quality
+from clickwise.llm.repeats import remove_repeats
 from clickwise.llm.simhash import group_near_duplicates
 from clickwise.llm.urls import judge_urls
 
@@ -113,3 +114,9 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text without lines that came earlier in the corpus."""
     return deduplicate_lines(read(spark, data_dir, "documents")).select("doc_id", "text", "n_removed_lines")
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document is left without strings that came earlier."""
+    kept = remove_repeats(read(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
