@@ -37,11 +37,19 @@ def payload_variant(value: Column) -> Column:
     """Parse message bytes as JSON into a VARIANT.
 
     Null when the bytes are null, empty, not valid UTF-8 (a plain cast would
-    silently keep the bad bytes) or not JSON.  Single quotes, duplicate keys
-    and cut-off text are not JSON.
+    silently keep the bad bytes) or not one JSON value.  Single quotes, duplicate
+    keys, cut-off text and text after the value are not JSON.
     """
+    # The parser stops after the first value.  The payload is therefore parsed
+    # as a field of an object that ends with the payload's checksum: if that is
+    # missing, the parser stopped early.
     text = value.cast("string")
-    return F.when(F.is_valid_utf8(text), F.try_parse_json(text))
+    checksum = F.crc32(value)
+    whole = F.try_parse_json(F.concat(F.lit('{"payload":'), text, F.lit(',"end":'), checksum.cast("string"), F.lit("}")))
+    return F.when(F.is_valid_utf8(text), F.get(F.transform(
+        F.array(whole),
+        lambda v: F.when(F.try_variant_get(v, "$.end", "bigint") == checksum, F.try_variant_get(v, "$.payload", "variant")),
+    ), F.lit(0)))
 
 
 def variant_kind(v: Column, path: str | None = None) -> Column:
@@ -112,22 +120,3 @@ def type_count_aggregates(event_type: Column, count_columns: dict[str, str] | No
     """One bigint count aggregate per counted event type, exact match."""
     count_columns = settings.COUNT_COLUMNS if count_columns is None else count_columns
     return [F.count_if(event_type == F.lit(name)).alias(out) for name, out in count_columns.items()]
-
-
-def type_indicators(event_type: Column, count_columns: dict[str, str] | None = None) -> list[Column]:
-    """One 0/1 bigint column per counted event type, named like the counts."""
-    count_columns = settings.COUNT_COLUMNS if count_columns is None else count_columns
-    return [
-        F.when(event_type == F.lit(name), F.lit(1)).otherwise(F.lit(0)).cast("bigint").alias(out)
-        for name, out in count_columns.items()
-    ]
-
-
-def iso_utc_text(ts: Column, session_time_zone: str) -> Column:
-    """Render an instant as ISO-8601 UTC text with six fraction digits and 'Z'.
-
-    date_format renders in the session time zone, so the instant is first
-    shifted to show its UTC wall-clock time there.
-    """
-    shifted = F.to_utc_timestamp(ts, session_time_zone)
-    return F.concat(F.date_format(shifted, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"), F.lit("Z"))

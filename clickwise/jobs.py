@@ -346,19 +346,35 @@ def mean_rating_baseline_metrics(spark, data_dir):
     return training.mean_rating_baseline(_split(spark, data_dir))
 
 
+def implicit_als_report(spark, data_dir):
+    return training.implicit_report(_interactions(spark, data_dir))
+
+
+def session_activity_counts(spark, data_dir):
+    return wn.session_activity(_accepted(spark, data_dir))
+
+
+def feature_freshness(spark, data_dir):
+    return wn.feature_freshness(_accepted(spark, data_dir), _table(spark, data_dir, "window_features"))
+
+
 # --- streams and sinks -------------------------------------------------------
 
 
+def _stream_path(data_dir: str, name: str) -> str:
+    """A table's path as a pattern that matches only itself.  A file source takes
+    a pattern for a single file as well as for a folder of part files."""
+    return f"{table_path(data_dir, name)[:-1]}[t]"
+
+
 def _message_stream(spark, data_dir, max_files_per_trigger: int | None = None):
-    opts = {"pathGlobFilter": "event_messages.parquet"}
-    if max_files_per_trigger:
-        opts["maxFilesPerTrigger"] = str(max_files_per_trigger)
-    return msg.read_message_stream(spark, "parquet", path=data_dir, options=opts)
+    opts = {"maxFilesPerTrigger": str(max_files_per_trigger)} if max_files_per_trigger else {}
+    return msg.read_message_stream(spark, "parquet", path=_stream_path(data_dir, "event_messages"), options=opts)
 
 
 def _saved_state_stream(spark, data_dir):
     schema = spark.read.parquet(table_path(data_dir, "consumer_state")).schema
-    return spark.readStream.schema(schema).option("pathGlobFilter", "consumer_state.parquet").parquet(data_dir)
+    return spark.readStream.schema(schema).parquet(_stream_path(data_dir, "consumer_state"))
 
 
 def _drain(spark, stream, name, **kw):
@@ -399,8 +415,7 @@ def dual_stream_job(spark, data_dir):
 def keyed_event_publish(spark, data_dir):
     """Publish accepted events keyed by user into a folder; returns what was written."""
     folder = work_dir(spark, "published")
-    tz = spark.conf.get("spark.sql.session.timeZone")
-    msg.publish_messages(msg.keyed_messages(_accepted(spark, data_dir), tz), fmt="parquet", path=folder)
+    msg.publish_messages(msg.keyed_messages(_accepted(spark, data_dir)), fmt="parquet", path=folder)
     return spark.read.parquet(folder)
 
 

@@ -11,9 +11,8 @@ parallel scan:
    table is far smaller than the data);
 3. each row combines its local value with the prefix of earlier blocks.
 
-The block totals are taken from the step-1 output, which is already clustered
-by (key, block), so the data is shuffled once; only the block table moves
-again.  Supported aggregates are ``max`` and ``sum`` of non-negative values.
+The rows are shuffled once, for step 1.  Block totals are aggregated from the
+input before their own shuffle.  Supported aggregates are ``max`` and ``sum``.
 """
 
 from __future__ import annotations
@@ -66,10 +65,9 @@ def running_aggregates(
     for s in specs:
         local = local.withColumn(f"_local_{s.name}", _fn(s.kind)(s.column).over(local_w))
 
-    # Block totals, read off the running values: the largest running value of
-    # a block is its total (sums take non-negative terms).  Reading them from
-    # the window output keeps one shuffle of the input, shared by both uses.
-    blocks = local.groupBy(*key_cols, *block_cols).agg(*[F.max(f"_local_{s.name}").alias(s.name) for s in specs])
+    # Block totals come straight from the input, combined before the shuffle, so
+    # that only the running values above move every row.
+    blocks = df.groupBy(*key_cols, *block_cols).agg(*[_fn(s.kind)(s.column).alias(s.name) for s in specs])
     if seed_blocks is not None:
         blocks = blocks.unionByName(seed_blocks.select(*key_cols, *block_cols, *[s.name for s in specs]))
     prior_w = (

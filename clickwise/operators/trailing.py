@@ -223,7 +223,16 @@ def user_state_snapshot(
         )
         last = last.unionByName(saved.select(F.col("user_id").cast("bigint").alias("_uid"), F.unix_micros("max_event_time").alias("_t")))
     final_m = last.groupBy("_uid").agg(F.max("_t").alias("_final"))
-    retained = kept.join(final_m, "_uid", "inner").where(F.col("_t") >= F.col("_final") - F.lit(window_us))
+    # Only events of a user's last two buckets can be retained.  Joining on the
+    # bucket as well spreads a very active user over many tasks.
+    def bucket(t):
+        return F.floor(t / F.lit(window_us + 1)).cast("bigint")
+
+    recent = final_m.select("_uid", "_final", F.explode(F.array(bucket(F.col("_final")), bucket(F.col("_final")) - 1)).alias("_bucket"))
+    retained = (
+        kept.withColumn("_bucket", bucket(F.col("_t"))).join(recent, ["_uid", "_bucket"], "inner")
+        .where(F.col("_t") >= F.col("_final") - F.lit(window_us))
+    )
     lists = retained.groupBy("_uid").agg(
         F.sort_array(F.collect_list(F.struct("_t", "_src", "partition", "offset", "_pos", "event_type"))).alias("_ev"),
         *[F.count_if(F.col("event_type") == F.lit(t)).alias(name) for t, name in _TYPES],

@@ -31,3 +31,37 @@ def sliding_event_counts(
     return slim.groupBy("user_id", F.window(F.col(time_col), size, slide).alias("window")).agg(
         *ev.type_count_aggregates(F.col("event_type"))
     )
+
+
+def session_activity(events: DataFrame) -> DataFrame:
+    """One row per user and session: its first and last event time, the length in
+    microseconds, all events and those of each counted type.
+
+    Events without a session id are left out.  A plain aggregate, combined before
+    the shuffle.
+    """
+    names = {t: n.removesuffix("_5m") for t, n in settings.COUNT_COLUMNS.items()}
+    return (
+        events.where(F.col("session_id").isNotNull())
+        .groupBy("user_id", "session_id")
+        .agg(
+            F.min("event_time").alias("session_start"),
+            F.max("event_time").alias("session_end"),
+            (F.unix_micros(F.max("event_time")) - F.unix_micros(F.min("event_time"))).alias("length_us"),
+            F.count(F.lit(1)).alias("events"),
+            *ev.type_count_aggregates(F.col("event_type"), names),
+        )
+    )
+
+
+def feature_freshness(events: DataFrame, features: DataFrame) -> DataFrame:
+    """Per user with an event: the newest event time, the end of the newest stored
+    window and the lag between them in microseconds, null without a window.
+
+    A lag of 0 or more means that no stored window reaches the newest event.
+    Both sides are reduced to one row a user before the join.
+    """
+    newest = events.groupBy("user_id").agg(F.max("event_time").alias("newest_event_time"))
+    stored = features.groupBy(F.col("user_id").alias("_user")).agg(F.max("window.end").alias("newest_window_end"))
+    lag = F.unix_micros("newest_event_time") - F.unix_micros("newest_window_end")
+    return newest.join(stored, newest["user_id"] == stored["_user"], "left").select("user_id", "newest_event_time", "newest_window_end", lag.alias("lag_us"))

@@ -54,7 +54,8 @@ def run_trailing_consumer(
     lateness_us: int = settings.TRAILING_LATENESS_US,
 ) -> None:
     """Run the consumer until the input is drained (or forever when
-    ``available_now`` is False), then save the per-user state."""
+    ``available_now`` is False), then save the per-user state.  It is saved too
+    when the job is interrupted or one of its streams fails."""
     spark = messages.sparkSession
     accepted, rejects = evops.split_messages(messages)
     counts = strail.trailing_counts_stream(accepted, saved, lateness_us=lateness_us)
@@ -76,15 +77,14 @@ def run_trailing_consumer(
     q_rejects = capture.start_sink(
         rejects, paths.rejects, paths.rejects_checkpoint, available_now=available_now, trigger_interval=trigger_interval
     )
-    q_counts.awaitTermination()
-    q_rejects.awaitTermination()
-    state = strail.read_saved_state(spark, paths.counts_checkpoint, lateness_us)
-    state.write.mode("overwrite").parquet(paths.state)
-
-
-def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Rows written by an idempotent foreachBatch writer (all batch folders)."""
-    return spark.read.schema(schema).parquet(path).drop("batch_id")
+    try:
+        capture.run_together([q_counts, q_rejects], drain=available_now)
+    finally:
+        # Also when interrupted or failed: the checkpoint holds the state after
+        # the last finished micro-batch.
+        if q_counts.lastProgress is not None:
+            state = strail.read_saved_state(spark, paths.counts_checkpoint, lateness_us)
+            state.write.mode("overwrite").parquet(paths.state)
 
 
 @dataclass
@@ -99,7 +99,9 @@ def feature_backfill(messages: DataFrame, paths: BackfillPaths) -> DataFrame:
     """Write interactions, rejects and complete sliding-window features from
     stored messages; return the features as written."""
     spark = messages.sparkSession
-    evops.decoded_messages(messages).write.mode("overwrite").parquet(paths.decoded)
+    # Only rejects need the raw message again.
+    raw = {c: F.when(F.col("reason").isNotNull(), F.col(c)) for c in ("key", "value")}
+    evops.decoded_messages(messages).withColumns(raw).write.mode("overwrite").parquet(paths.decoded)
     decoded = spark.read.parquet(paths.decoded)
     decoded.select("user_id", "item_id", "event_type", "event_time").write.mode("overwrite").parquet(paths.interactions)
     rejects = decoded.where(F.col("reason").isNotNull()).select("partition", "offset", "key", "value", "reason")

@@ -8,6 +8,7 @@ is a folder of our own created and registered.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -15,6 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
+# Folders that materialize() has written in this process.
+_intermediates: list[str] = []
+
 
 def build_session(
     master: str | None = None,
@@ -43,12 +47,17 @@ def build_session(
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, creating a local one only
-    when the session names none."""
+    """The shared checkpoint folder of the session.
+
+    A local session that names none gets a temporary folder.  On a cluster that
+    would be a different folder on every machine, so it is an error there.
+    """
     root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise RuntimeError(f"set {CHECKPOINT_DIR_KEY} to a folder that all machines of the cluster share")
         root = tempfile.mkdtemp(prefix="clickwise-")
         spark.conf.set(CHECKPOINT_DIR_KEY, root)
     if not spark.sparkContext.getCheckpointDir():
@@ -76,5 +85,17 @@ def materialize(df: DataFrame, name: str = "intermediate") -> DataFrame:
     twice.
     """
     path = work_dir(df.sparkSession, name)
+    _intermediates.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def remove_intermediates(spark: SparkSession) -> int:
+    """Delete the intermediate tables that this process has written, and return
+    their number.  Call it once the results that read them are stored; no other
+    file is touched."""
+    count = len(_intermediates)
+    while _intermediates:
+        path = spark._jvm.org.apache.hadoop.fs.Path(_intermediates.pop())
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    return count

@@ -48,6 +48,11 @@ ALS_RANK = 32
 ALS_REG_PARAM = 0.2
 ALS_MAX_ITER = 20
 ALS_SEED = 42
+# Confidence that one point of rating adds in the implicit fit.
+ALS_ALPHA = 1.0
+# User and item blocks.  The starting factors depend on them, so the number is
+# fixed; raise it for more parallelism.
+ALS_BLOCKS = 10
 
 # Ranking depth and candidate depth.
 TOP_K = 5

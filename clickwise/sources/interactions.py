@@ -23,15 +23,11 @@ def scan_interactions(spark: SparkSession, path: str) -> DataFrame:
     try:
         df = spark.read.parquet(path)
     except AnalysisException as exc:
+        if exc.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         raise NoDataError(f"no interaction data files under {path}") from exc
-    if not df.inputFiles():
-        raise NoDataError(f"no interaction data files under {path}")
-    return df.select(
-        F.col("user_id").cast("int"),
-        F.col("item_id").cast("int"),
-        F.col("event_type").cast("string"),
-        F.col("event_time").cast("timestamp"),
-    )
+    # Ids stay as stored, so that a later check sees those beyond 32 bits.
+    return df.select("user_id", "item_id", F.col("event_type").cast("string"), F.col("event_time").cast("timestamp"))
 
 
 def write_interactions(interactions: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
@@ -40,8 +36,3 @@ def write_interactions(interactions: DataFrame, path: str, partition_by: tuple[s
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
-
-
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """A Parquet table as stored."""
-    return spark.read.parquet(path)

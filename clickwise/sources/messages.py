@@ -21,7 +21,6 @@ from pyspark.sql.types import (
 )
 
 from clickwise import settings
-from clickwise.functions import events as ev
 
 MESSAGE_SCHEMA = StructType(
     [
@@ -36,24 +35,9 @@ MESSAGE_SCHEMA = StructType(
 MESSAGE_COLUMNS = tuple(f.name for f in MESSAGE_SCHEMA.fields)
 
 
-def spread_scan(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin a scan that yields fewer partitions than the cluster has
-    cores (a single large file with one row group reads as one task).
-
-    Payload decoding is the expensive step, so it should run on every core.  A
-    scan of a real topic dump already has many more splits than cores and is
-    returned untouched, so no shuffle is added at scale.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
-def read_messages(spark: SparkSession, path: str, fmt: str = "parquet", spread: bool = True) -> DataFrame:
+def read_messages(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Stored messages as a batch DataFrame."""
-    df = spark.read.format(fmt).schema(MESSAGE_SCHEMA).load(path).select(*MESSAGE_COLUMNS)
-    return spread_scan(df) if spread else df
+    return spark.read.format(fmt).schema(MESSAGE_SCHEMA).load(path).select(*MESSAGE_COLUMNS)
 
 
 def _kafka_options(options: dict[str, str] | None) -> dict[str, str]:
@@ -91,7 +75,7 @@ def read_message_stream(
     return reader.load(path).select(*MESSAGE_COLUMNS)
 
 
-def keyed_messages(events: DataFrame, session_time_zone: str = "UTC") -> DataFrame:
+def keyed_messages(events: DataFrame) -> DataFrame:
     """Events as messages keyed by user: key is user_id as decimal UTF-8 text and
     value a JSON object of the eight event fields.
 
@@ -104,12 +88,12 @@ def keyed_messages(events: DataFrame, session_time_zone: str = "UTC") -> DataFra
         F.col("user_id"),
         F.col("item_id"),
         F.col("event_type"),
-        ev.iso_utc_text(F.col("event_time"), session_time_zone).alias("event_time"),
+        F.col("event_time"),
         F.col("device"),
         F.col("country"),
         F.col("session_id"),
     )
-    value = F.to_json(body, {"ignoreNullFields": "false"})
+    value = F.to_json(body, {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
     return events.select(
         F.col("user_id").cast("string").cast("binary").alias("key"),
         value.cast("binary").alias("value"),

@@ -75,6 +75,22 @@ def start_window_features(messages: DataFrame, path: str, checkpoint: str, laten
     return start_sink(window_features(messages, lateness), path, checkpoint, query_name=kw.pop("query_name", None), **kw)
 
 
+def run_together(queries: list[StreamingQuery], drain: bool, poll_s: float = 0.5) -> None:
+    """Wait until one of ``queries`` stops, or with ``drain`` until all have.
+    Whatever ends the wait, the queries that still run are stopped; the error of
+    a failed one is raised."""
+    try:
+        while any(q.isActive for q in queries) and (drain or all(q.isActive for q in queries)):
+            for q in queries:
+                q.awaitTermination(poll_s)  # raises the query's error
+        for q in queries:
+            if not q.isActive:
+                q.awaitTermination()
+    finally:
+        for q in queries:
+            q.stop()
+
+
 def run_dual_stream(
     messages: DataFrame,
     interactions_path: str,
@@ -83,14 +99,10 @@ def run_dual_stream(
     features_checkpoint: str,
     **kw,
 ) -> tuple[StreamingQuery, StreamingQuery]:
-    """Start interaction capture and window features from one topic and wait
-    until either stops (with ``available_now`` both stop once drained)."""
-    spark = messages.sparkSession
+    """Run interaction capture and window features from one topic until either
+    stops, which stops the other (with ``available_now``, until both have
+    drained their input)."""
     q1 = start_interaction_capture(messages, interactions_path, interactions_checkpoint, **kw)
     q2 = start_window_features(messages, features_path, features_checkpoint, **kw)
-    if kw.get("available_now"):
-        q1.awaitTermination()
-        q2.awaitTermination()
-    else:
-        spark.streams.awaitAnyTermination()
+    run_together([q1, q2], drain=bool(kw.get("available_now")))
     return q1, q2

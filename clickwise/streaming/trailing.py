@@ -11,11 +11,15 @@ the same rows.  State never times out: trailing counts do not decay for idle
 users.  Times are held as integer microseconds.
 
 The state of a user is bounded by the events of one trailing window, and the
-work per micro-batch is one pass over that batch's events per user.
+work per micro-batch is one pass over that batch's events per user.  Bound the
+micro-batch with the source's own option (``maxFilesPerTrigger``,
+``maxOffsetsPerTrigger``).
 """
 
 from __future__ import annotations
 
+from bisect import bisect_right
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -108,40 +112,36 @@ def _update(window_us: int, lateness_us: int):
 
     def update(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         rows = pd.concat(list(chunks), ignore_index=True).sort_values(["src", "partition", "offset"], kind="stable")
-        if state.exists:
-            m, types, times = state.get
-            m = None if m is None else int(m)
-            retained = list(zip(list(times), list(types)))
-        else:
-            m, retained = None, []
         fresh = not state.exists
-        out = []
+        m, types, times = (None, [], []) if fresh else state.get
+        m, types, times = None if m is None else int(m), list(types), [int(t) for t in times]
+        counts, begin, out = Counter(types), 0, []
         for r in rows.itertuples(index=False):
             if r.src == 0:
                 if fresh:
                     m = int(r.saved_max)
-                    retained = sorted(zip([int(x) for x in r.saved_times], list(r.saved_types)), key=lambda e: e[0])
-                    fresh = False
+                    saved = sorted(zip([int(x) for x in r.saved_times], list(r.saved_types)), key=lambda e: e[0])
+                    times, types = [t for t, _ in saved], [n for _, n in saved]
+                    counts, fresh = Counter(types), False
                 continue
             fresh = False
             t = int(r.t)
-            if m is None or t > m:
-                m = t
+            m = t if m is None else max(m, t)
             late = t < m - lateness_us
             if not late:
-                # Insert after every retained event with time <= t (stable by arrival).
-                i = len(retained)
-                while i > 0 and retained[i - 1][0] > t:
-                    i -= 1
-                retained.insert(i, (t, r.event_type))
-                start = m - window_us
-                retained = [e for e in retained if e[0] >= start]
-            counts = [sum(1 for e in retained if e[1] == n) for n in names]
-            out.append((r.partition, r.offset, int(key[0]), r.event_type, t, m, late, *counts))
+                # After every retained event with time <= t (stable by arrival).
+                i = bisect_right(times, t, begin)
+                times.insert(i, t)
+                types.insert(i, r.event_type)
+                counts[r.event_type] += 1
+                # Expired events stay in the lists until the end, before begin.
+                while times[begin] < m - window_us:
+                    counts[types[begin]] -= 1
+                    begin += 1
+            out.append((r.partition, r.offset, int(key[0]), r.event_type, t, m, late, *(counts[n] for n in names)))
         if m is not None:
-            state.update((m, [e[1] for e in retained], [e[0] for e in retained]))
-        cols = [f.name for f in OUTPUT_SCHEMA.fields]
-        yield pd.DataFrame(out, columns=cols)
+            state.update((m, types[begin:], times[begin:]))
+        yield pd.DataFrame(out, columns=[f.name for f in OUTPUT_SCHEMA.fields])
 
     return update
 

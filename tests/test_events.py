@@ -82,11 +82,11 @@ def test_interaction_rows_keep_every_message(spark):
 
 def test_keyed_publish_round_trips(spark):
     acc = evops.accepted_events(_messages(spark))
-    published = keyed_messages(acc, "UTC").selectExpr("key", "value", "'t' AS topic", "0 AS partition", "monotonically_increasing_id() AS offset", "current_timestamp() AS timestamp")
+    published = keyed_messages(acc).selectExpr("key", "value", "'t' AS topic", "0 AS partition", "monotonically_increasing_id() AS offset", "current_timestamp() AS timestamp")
     back = evops.accepted_events(published)
     cols = ["event_id", "user_id", "item_id", "event_type", "event_time", "device", "country", "session_id"]
     want = sorted((tuple(r) for r in acc.select(*cols).collect()), key=repr)
     got = sorted((tuple(r) for r in back.select(*cols).collect()), key=repr)
     assert got == want
-    keys = {bytes(r.key) for r in keyed_messages(acc, "UTC").collect()}
+    keys = {bytes(r.key) for r in keyed_messages(acc).collect()}
     assert keys == {b"7", b"1"}

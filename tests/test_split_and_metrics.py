@@ -101,7 +101,7 @@ def test_first_unseen_matches_brute_force(spark):
     seen_rows = [(1, i) for i in (3, 7, 11, 15, 19, 2)] + [(2, i) for i in range(1, 40) if i % 4 == 3]
     users = spark.createDataFrame([(1,), (2,), (3,)], "user_id int")
     seen = spark.createDataFrame(seen_rows, "user_id int, item_id int")
-    order = training.dense_item_order(scores, item_block=4)
+    order = training.dense_item_order(scores)
     got = training.first_unseen(order, users, seen, 5, seen_block=3).collect()
     ranking = sorted(((float(i % 4), i) for i in range(1, 40)), key=lambda x: (-x[0], x[1]))
     for u in (1, 2, 3):
