@@ -12,9 +12,9 @@ at a time, so nothing is shuffled and memory doesn't grow with the corpus.
 from __future__ import annotations
 
 import heapq
-import os
 from collections import deque
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,43 +30,46 @@ END_OF_TEXT = 1
 GROUP_TOKENS = 500_000
 #: Share of a group that is held back to fill gaps.
 FILLER_SHARE = 0.15
-_CACHED_WORDS = 200_000
 
 
-class WordTokenizer:
-    """Token ids of texts, with a cache of words.
+# Splits a text the way the byte-level tokenizers do before they merge bytes.
+_WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-    Byte-level BPE never merges across a space that follows a word, so a text
-    can be tokenized word by word.  Texts with runs of spaces are tokenized as
-    a whole.
+
+class TextTokenizer:
+    """Token ids of texts under a byte-level BPE file.
+
+    In these files a token's id is also its merge rank, so the fast encoder gives
+    the same ids as the file's own; texts that name a special token go to the
+    latter.
     """
 
     def __init__(self, path: str) -> None:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        import tiktoken
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.cache: dict[str, bytes] = {}
-
-    def _encode(self, parts: list[str]) -> Iterator[bytes]:
-        for e in self.tokenizer.encode_batch(parts, add_special_tokens=False):
-            yield np.array(e.ids, np.dtype("<u4")).tobytes()
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Little-endian unsigned 32-bit ids of each text."""
-        if len(self.cache) > _CACHED_WORDS:
-            self.cache.clear()
-        out = []
-        for text in texts:
-            if "  " in text:
-                out.append(next(self._encode([text])))
-                continue
-            head, *words = text.split(" ")
-            missing = [w for w in {head + "\0", *words} if w not in self.cache]
-            for w, ids in zip(missing, self._encode([w[:-1] if w == head + "\0" else " " + w for w in missing])):
-                self.cache[w] = ids
-            out.append(b"".join([self.cache[head + "\0"], *map(self.cache.__getitem__, words)]))
-        return out
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        # The file writes a byte as a printable character: itself, or the next
+        # free one from 256 on.
+        plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        shown = {chr(b): b for b in plain} | {chr(256 + n): b for n, b in enumerate(sorted(set(range(256)) - set(plain)))}
+        ranks = {bytes(shown[c] for c in token): i for token, i in self.tokenizer.get_vocab(with_added_tokens=False).items() if token not in self.special}
+        self.fast = tiktoken.Encoding("words", pat_str=_WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, text: str) -> bytes:
+        """Little-endian unsigned 32-bit ids."""
+        if any(s in text for s in self.special):
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        else:
+            ids = self.fast.encode_ordinary(text)
+        return np.array(ids, np.dtype("<u4")).tobytes()
+
+
+@lru_cache(maxsize=1)
+def text_tokenizer(path: str) -> TextTokenizer:
+    """One tokenizer for each Python worker, which keeps it from task to task."""
+    return TextTokenizer(path)
 
 
 def balance(sizes: list[int], windows: int) -> list[list[int]]:
@@ -102,7 +105,7 @@ def pack_sizes(sizes: list[int], capacity: int, last: bool) -> tuple[list[list[t
         cut += 1
     filler = deque((i, 0, sizes[i]) for i in order[:cut])
     whole = order[cut:]
-    count = -(-sum(sizes[i] for i in whole) // capacity)
+    count = 1 + int(1.04 * sum(sizes[i] for i in whole) / capacity)
     dealt: list[list[int]] = []
     while whole:
         dealt = balance([sizes[i] for i in whole], count)
@@ -169,7 +172,7 @@ def pack_documents(
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(tokenizer_file)
+        tokenizer = text_tokenizer(tokenizer_file)
         end = np.array([end_id], np.dtype("<u4")).tobytes()
         sequence = TaskContext.get().partitionId() << 33
         # Each entry is one piece to pack: id, start, all tokens of its document, ids.
@@ -199,8 +202,8 @@ def pack_documents(
             id_type = batch.column(0).type
             for part, begin, n in slices(batch.column(1), 1 << 20):
                 ids = batch.column(0).slice(begin, n).to_pylist()
-                for d, encoded in zip(ids, tokenizer.encode([t or "" for t in part.to_pylist()])):
-                    encoded += end
+                for d, text_ in zip(ids, part.to_pylist()):
+                    encoded = tokenizer.encode(text_ or "") + end
                     held.append((d, 0, len(encoded) // 4, encoded))
                     tokens += len(encoded) // 4
                     if tokens >= GROUP_TOKENS:
