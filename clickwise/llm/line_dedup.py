@@ -5,7 +5,7 @@ in the corpus.  Near lines are found by a segment-partition join: of a line cut
 into ``max_edits`` + 1 segments, a line that near must hold at least one
 unchanged.  Segments are indexed by number and line length, and each line
 probes the substrings that could be a segment of a line of its length or
-shorter.  A banded edit distance then verifies the candidates.
+shorter.  A banded bit-parallel edit distance then verifies the candidates.
 
 Lines travel as hashes.  Texts are only shuffled for candidates and for the
 final rewrite.
@@ -13,6 +13,8 @@ final rewrite.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,6 +45,37 @@ def _segment_keys(line: Column, max_edits: int) -> Column:
     return F.array(*out)
 
 
+def within_edits(a: Column, b: Column, max_edits: int) -> Column:
+    """Whether two strings, neither of them empty, are at most ``max_edits``
+    edits apart.
+
+    Only ``max_edits`` diagonals on each side of the main one of the distance
+    table can matter.  For each number of edits e, an integer tells by one bit a
+    diagonal whether the current row's cell there is at most e.  The next row
+    then takes a few bit operations for each e, whatever the width of the band.
+    """
+
+    def next_row(row: Column, equal: Column) -> Column:
+        cells = [row["e0"].bitwiseAND(equal)]
+        for e in range(1, max_edits + 1):
+            fewer = row[f"e{e - 1}"]  # and one edit more: replace, delete or insert
+            edited = fewer.bitwiseOR(F.shiftright(fewer, 1)).bitwiseOR(F.shiftleft(cells[-1], 1))
+            cells.append(row[f"e{e}"].bitwiseAND(equal).bitwiseOR(edited))
+        return F.struct(*[cell.alias(f"e{e}") for e, cell in enumerate(cells)])
+
+    def close(others: Column) -> Column:
+        # For each character of a, the diagonals on which b has the same one.
+        equal = F.transform(F.split(a, ""), lambda char, i: reduce(Column.bitwiseOR, [
+            F.when(F.get(others, i + (d - max_edits)) == char, 1 << d).otherwise(0) for d in range(2 * max_edits + 1)
+        ]))
+        first = F.struct(*[F.lit(((2 << e) - 1) << max_edits).alias(f"e{e}") for e in range(max_edits + 1)])
+        last = F.aggregate(equal, first, next_row)[f"e{max_edits}"]
+        return F.getbit(last, F.length(b) - F.length(a) + max_edits) == 1
+
+    near_length = F.abs(F.length(a) - F.length(b)) <= max_edits
+    return F.when(near_length, F.exists(F.array(F.split(b, "")), close)).otherwise(False)
+
+
 def _lines(docs: DataFrame, doc_id: str, text: str, min_chars: int) -> DataFrame:
     """doc_id, place and hashes of the lines that count; the two hashes
     together identify a line."""
@@ -70,7 +103,7 @@ def near_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", max_
     )
     a = candidates.where("index").select("key", F.col("line").alias("a"), F.col("first").alias("first_a"), F.col("h").alias("ha"), F.col("g").alias("ga"))
     b = candidates.select("key", F.col("line").alias("b"), F.col("first").alias("first_b"), F.col("h").alias("hb"), F.col("g").alias("gb"))
-    near = a.join(b, "key").where("a <> b").where(F.levenshtein("a", "b", max_edits) >= 0)
+    near = a.join(b, "key").where("a <> b").where(within_edits(F.col("a"), F.col("b"), max_edits))
     a_later = F.col("first_a") > F.col("first_b")
     return near.select(F.when(a_later, F.col("ha")).otherwise(F.col("hb")).alias("h"), F.when(a_later, F.col("ga")).otherwise(F.col("gb")).alias("g")).distinct()
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from clickwise.llm import repeats, simhash
 from clickwise.llm.contamination import find_contamination
 from clickwise.llm.language import label_languages, train_languages
-from clickwise.llm.line_dedup import deduplicate_lines
+from clickwise.llm.line_dedup import deduplicate_lines, within_edits
 from clickwise.llm.main_text import extract_main_text
 from clickwise.llm.packing import pack_documents, pack_sizes
 from clickwise.llm.personal_data import find_personal_data, find_spans, fit_trees, luhn, redact, strict_spans, train_detector
@@ -101,6 +101,12 @@ def test_personal_data(spark, odd):
     assert find_personal_data(_empty(odd), train_detector(_empty(odd))).count() == 0
 
 
+def test_addresses_with_very_long_parts():
+    zeros = "0" * 5000
+    assert strict_spans(f"1.2.3.{zeros}7") == [(0, 5007, 1)]
+    assert strict_spans(f"1.2.3.{zeros}") == [(0, 5006, 1)] and strict_spans(f"1.2.3.{'9' * 5000}") == []
+
+
 def test_trees_learn_a_rule_and_calibrate():
     rng = np.random.default_rng(0)
     rows = np.c_[np.ones(4000), np.zeros((4000, 3)), rng.random((4000, 3))]
@@ -214,6 +220,21 @@ def _edits(a: str, b: str) -> int:
     return row[-1]
 
 
+@pytest.mark.parametrize("most", [1, 2, 4])
+def test_edit_distance_within_a_band(spark, most):
+    rng, pairs = random.Random(most), []
+    for _ in range(400):
+        a = "".join(rng.choice("abü😀") for _ in range(rng.randint(1, 12)))
+        b = list(a)
+        for _ in range(rng.randint(0, most + 2)):
+            i = rng.randrange(len(b) + 1)
+            b[i : i + rng.randint(0, 1)] = rng.choice(["", "a", "b", "😀"])
+        pairs.append((a, "".join(b) or "a"))
+    got = spark.createDataFrame(pairs, "a string, b string").select("a", "b", within_edits(F.col("a"), F.col("b"), most).alias("near")).collect()
+    assert [r.near for r in got] == [_edits(r.a, r.b) <= most for r in got]
+    assert len({r.near for r in got}) == 2
+
+
 def test_line_dedup_matches_brute_force(spark, odd):
     rng = random.Random(6)
     lines = [_text(rng, 6)[:34] for _ in range(8)]
