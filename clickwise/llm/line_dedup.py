@@ -54,22 +54,26 @@ def within_edits(a: Column, b: Column, max_edits: int) -> Column:
     diagonal whether the current row's cell there is at most e.  The next row
     then takes a few bit operations for each e, whatever the width of the band.
     """
+    fields = [f"e{e}" for e in range(max_edits + 1)]
 
     def next_row(row: Column, equal: Column) -> Column:
         cells = [row["e0"].bitwiseAND(equal)]
-        for e in range(1, max_edits + 1):
-            fewer = row[f"e{e - 1}"]  # and one edit more: replace, delete or insert
+        for fewer, field in zip(map(row.getField, fields), fields[1:]):  # and one edit more: replace, delete or insert
             edited = fewer.bitwiseOR(F.shiftright(fewer, 1)).bitwiseOR(F.shiftleft(cells[-1], 1))
-            cells.append(row[f"e{e}"].bitwiseAND(equal).bitwiseOR(edited))
-        return F.struct(*[cell.alias(f"e{e}") for e, cell in enumerate(cells)])
+            cells.append(row[field].bitwiseAND(equal).bitwiseOR(edited))
+        return F.struct((row["i"] + 1).alias("i"), *[cell.alias(field) for cell, field in zip(cells, fields)])
 
     def close(others: Column) -> Column:
-        # For each character of a, the diagonals on which b has the same one.
-        equal = F.transform(F.split(a, ""), lambda char, i: reduce(Column.bitwiseOR, [
-            F.when(F.get(others, i + (d - max_edits)) == char, 1 << d).otherwise(0) for d in range(2 * max_edits + 1)
-        ]))
-        first = F.struct(*[F.lit(((2 << e) - 1) << max_edits).alias(f"e{e}") for e in range(max_edits + 1)])
-        last = F.aggregate(equal, first, next_row)[f"e{max_edits}"]
+        def step(row: Column, char: Column) -> Column:
+            # The diagonals on which b has the same character.
+            equal = reduce(Column.bitwiseOR, [
+                F.when(F.get(others, row["i"] + (d - max_edits)) == char, 1 << d).otherwise(0) for d in range(2 * max_edits + 1)
+            ])
+            # No cell left within max_edits: the strings are too far apart.
+            return F.when(row[fields[-1]] == 0, row).otherwise(F.aggregate(F.array(equal), row, next_row))
+
+        first = F.struct(F.lit(0).alias("i"), *[F.lit(((2 << e) - 1) << max_edits).alias(field) for e, field in enumerate(fields)])
+        last = F.aggregate(F.split(a, ""), first, step)[fields[-1]]
         return F.getbit(last, F.length(b) - F.length(a) + max_edits) == 1
 
     near_length = F.abs(F.length(a) - F.length(b)) <= max_edits
@@ -103,7 +107,8 @@ def near_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", max_
     )
     a = candidates.where("index").select("key", F.col("line").alias("a"), F.col("first").alias("first_a"), F.col("h").alias("ha"), F.col("g").alias("ga"))
     b = candidates.select("key", F.col("line").alias("b"), F.col("first").alias("first_b"), F.col("h").alias("hb"), F.col("g").alias("gb"))
-    near = a.join(b, "key").where("a <> b").where(within_edits(F.col("a"), F.col("b"), max_edits))
+    # Equally long lines meet in both directions; one is enough.
+    near = a.join(b, "key").where("length(a) < length(b) or a < b").where(within_edits(F.col("a"), F.col("b"), max_edits))
     a_later = F.col("first_a") > F.col("first_b")
     return near.select(F.when(a_later, F.col("ha")).otherwise(F.col("hb")).alias("h"), F.when(a_later, F.col("ga")).otherwise(F.col("gb")).alias("g")).distinct()
 
