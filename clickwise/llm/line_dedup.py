@@ -27,22 +27,25 @@ MIN_CHARS = 20
 MAX_SHARED_KEYS = 1_000_000
 
 
-def _segment_keys(line: Column, max_edits: int) -> Column:
-    """(key, index) pairs of a line: index keys name its own segments, the
-    others the substrings that may be a segment of an equally long or shorter
-    line."""
-    parts, out = max_edits + 1, []
-    for shorter in range(max_edits + 1):
-        length = F.length(line) - shorter
+def _with_segment_keys(lines: DataFrame, max_edits: int) -> DataFrame:
+    """``lines`` with a row for each (key, index) pair k of the line: index keys
+    name its own segments, the others the substrings that may be a segment of an
+    equally long or shorter line.
+
+    Segments are equally long; up to ``max_edits`` characters at the end belong to
+    none.  Lengths are columns of their own, which keeps the generated code of the
+    keys small enough for the JVM to compile.
+    """
+    parts, keys = max_edits + 1, []
+    lines = lines.withColumn("_chars", F.length("line"))
+    lines = lines.withColumns({f"_size{shorter}": F.floor((F.col("_chars") - shorter) / parts).cast("int") for shorter in range(parts)})
+    for shorter in range(parts):
+        size = F.col(f"_size{shorter}")
         for i in range(parts):
-            # The last segments take what doesn't divide evenly.
-            base, extra = F.floor(length / parts).cast("int"), length % parts
-            begin = base * i + F.greatest(extra - (parts - i), F.lit(0)) + 1
-            size = base + F.when(extra >= parts - i, 1).otherwise(0)
             for shift in range(max(-i, shorter - (max_edits - i)), min(i, shorter + max_edits - i) + 1):
-                key = F.xxhash64(length, F.lit(i), F.substring(line, begin + shift, size))
-                out.append(F.struct(key.alias("key"), F.lit(shorter == 0 and shift == 0).alias("index")))
-    return F.array(*out)
+                key = F.xxhash64(F.col("_chars") - shorter, F.lit(i), F.substring("line", size * i + (1 + shift), size))
+                keys.append(F.struct(key.alias("key"), F.lit(shorter == 0 and shift == 0).alias("index")))
+    return lines.withColumn("k", F.explode(F.array(*keys))).drop("_chars", *[f"_size{shorter}" for shorter in range(parts)])
 
 
 def within_edits(a: Column, b: Column, max_edits: int) -> Column:
@@ -91,7 +94,7 @@ def near_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", max_
     """(h, g) hashes of the lines that have a different line within
     ``max_edits`` edits before them."""
     lines = _lines(docs, doc_id, text, min_chars)
-    keyed = lines.withColumn("k", F.explode(_segment_keys(F.col("line"), max_edits)))
+    keyed = _with_segment_keys(lines, max_edits)
     # Keys under which two different lines meet.  This is a sum over all lines,
     # combined before the shuffle, however often a line is repeated.
     live = materialize(
