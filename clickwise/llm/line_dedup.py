@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from clickwise.session import materialize
 
 MAX_EDITS = 2
-#: Shorter lines are left alone: they repeat in any text.
-MIN_CHARS = 20
+#: Shorter lines go only when they are equal: few edits make any of them another.
+MIN_CHARS = 3 * (MAX_EDITS + 1)
 #: Most segment keys that are sent to every executor; more are joined by shuffle.
 MAX_SHARED_KEYS = 1_000_000
 
@@ -83,17 +83,17 @@ def within_edits(a: Column, b: Column, max_edits: int) -> Column:
     return F.when(near_length, F.exists(F.array(F.split(b, "")), close)).otherwise(False)
 
 
-def _lines(docs: DataFrame, doc_id: str, text: str, min_chars: int) -> DataFrame:
-    """doc_id, place and hashes of the lines that count; the two hashes
+def _lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """doc_id, place and hashes of the lines that aren't blank; the two hashes
     together identify a line."""
     split = docs.select(F.col(doc_id).alias("doc_id"), F.posexplode(F.split(F.col(text), "\n")).alias("place", "line"))
-    return split.where(F.length("line") >= min_chars).select("doc_id", "place", "line", F.xxhash64("line").alias("h"), F.xxhash64(F.lit(1), "line").alias("g"))
+    return split.where(F.col("line").rlike(r"(?U)\S")).select("doc_id", "place", "line", F.xxhash64("line").alias("h"), F.xxhash64(F.lit(1), "line").alias("g"))
 
 
 def near_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
     """(h, g) hashes of the lines that have a different line within
-    ``max_edits`` edits before them."""
-    lines = _lines(docs, doc_id, text, min_chars)
+    ``max_edits`` edits before them, both of ``min_chars`` code points or more."""
+    lines = _lines(docs, doc_id, text).where(F.length("line") >= min_chars)
     keyed = _with_segment_keys(lines, max_edits)
     # Keys under which two different lines meet.  This is a sum over all lines,
     # combined before the shuffle, however often a line is repeated.
@@ -128,14 +128,15 @@ def deduplicate_lines(
 
     Earlier means a smaller doc_id, or the same document further up.  Lines
     under ``min_chars`` code points, which must be at least three times
-    ``max_edits`` + 1, always stay.  A null text stays null.  Documents may end
+    ``max_edits`` + 1, go only when an equal line came earlier.  Blank lines
+    always stay.  A null text stays null.  Documents may end
     up empty.  Rows that share a doc_id count as one place, so copies of a row
     lose the same lines; rows with a null doc_id come first and stay whole.
     An existing column n_removed_lines is replaced.
     """
     if min_chars < 3 * (max_edits + 1):
         raise ValueError("min_chars must be at least 3 * (max_edits + 1)")
-    lines = materialize(_lines(docs, doc_id, text, min_chars).drop("line"), "lines")
+    lines = materialize(_lines(docs, doc_id, text).drop("line"), "lines")
     near = near_lines(docs, doc_id, text, max_edits, min_chars).withColumn("near", F.lit(True))
     repeated = (
         lines.groupBy("h", "g").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n"))

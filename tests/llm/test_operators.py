@@ -245,15 +245,15 @@ def test_line_dedup_matches_brute_force(spark, odd):
             line = line[:i] + rng.choice(["", "q", line[i] + "z"]) + line[i + 1 :]
         return line
 
-    rows = [(i, "\n".join([*(changed(rng.choice(lines)) for _ in range(3)), "short"])) for i in range(40)]
+    short = ["short", "shirt", "", " \t", "今日は雨です。", "今日は雪です。", "twelve chars", "twelve chart"]
+    rows = [(i, "\n".join([*(changed(rng.choice(lines)) for _ in range(3)), *rng.sample(short, 3)])) for i in range(40)]
     earlier, want = [], {}
     for i, text in rows:
         kept = []
         for line in text.split("\n"):
-            if len(line) < 20 or not any(_edits(line, e) <= 2 for e in earlier):
+            if not line.strip() or not any(line == e or min(len(line), len(e)) >= 9 and _edits(line, e) <= 2 for e in earlier):
                 kept.append(line)
-            if len(line) >= 20:
-                earlier.append(line)
+            earlier.append(line)
         want[i] = "\n".join(kept)
     got = deduplicate_lines(spark.createDataFrame(rows, "doc_id int, text string"))
     assert {r.doc_id: r.text for r in got.collect()} == want
