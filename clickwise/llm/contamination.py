@@ -1,21 +1,27 @@
 """Benchmark questions inside training documents, re-parameterised ones included.
 
-Texts become templates: numbers, names and units turn into typed placeholders.
-Windows of a template are joined by hash with those of the benchmark.  Aligned
-matches of a document and an item must fill equal placeholders of the item
-with equal values, or else they are chance.
+Texts become templates: numbers, names and units turn into typed placeholders,
+neighbours of one type into a single one.  Windows of a template are joined by
+hash with those of the benchmark.  Aligned matches of a document and an item
+must fill equal placeholders of the item with equal values, or else they are
+chance.  Words put in or left out shift the matches behind them, so those of
+nearby shifts are added up.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from clickwise.llm.arrow import slices
 from clickwise.session import materialize
@@ -25,6 +31,8 @@ WINDOW_WORDS = 8
 MIN_LITERALS = 4
 #: Share of an item's windows that a document must hold.
 MIN_COVERAGE = 0.5
+#: Template words in a row that are a leak when quoted verbatim, however long the item.
+MIN_QUOTE = 3 * WINDOW_WORDS
 #: Most benchmark windows whose hashes are sent to every executor (32 MB).
 MAX_SHARED_WINDOWS = 4_000_000
 
@@ -35,9 +43,10 @@ UNITS = frozenset(
 )
 _NUMBER = re.compile(r"[$€£]?[+-]?\d[\d.,:/]*%?")
 _EDGES = " \t\n.,;:!?\"'()[]{}<>*#&|$%«»“”‘’…-–—"
+_MARKS = ".,;:!?\"'()[]{}«»“”‘’…"
 _NUMBER_FLAG, _NAME_FLAG, _UNIT_FLAG, _END_FLAG = 1, 2, 4, 8
 _PLACEHOLDERS = {flag: np.uint64(xxhash.xxh64_intdigest(name) >> 8) for flag, name in ((_NUMBER_FLAG, "<number>"), (_NAME_FLAG, "<name>"), (_UNIT_FLAG, "<unit>"))}
-_FACTORS = np.array([pow(0x9E3779B97F4A7C15, i, 1 << 64) for i in range(64)], np.uint64)
+_FACTOR = 0x9E3779B97F4A7C15
 
 
 class _Coder(dict):
@@ -58,60 +67,207 @@ class _Coder(dict):
         return code
 
 
-def _template(words: list[str], coder: _Coder) -> tuple[np.ndarray, np.ndarray]:
-    """Token hashes of a text's template, and where it has placeholders."""
+@dataclass
+class _Template:
+    """Token hashes; which tokens are placeholders; the first word of each token,
+    and the number of words behind them; tokens as they are at a text's start."""
+
+    tokens: np.ndarray
+    open: np.ndarray
+    begins: np.ndarray
+    leading: np.ndarray
+
+    def values(self, words: list[str], begin: int, size: int) -> list[str | None]:
+        """The words under each placeholder of a window; None for other tokens."""
+        return [
+            " ".join(w.strip(_EDGES) for w in words[self.begins[t] : self.begins[t + 1]]) if self.open[t] else None
+            for t in range(begin, begin + size)
+        ]
+
+
+def _template(words: list[str], coder: _Coder) -> _Template:
     if len(coder) > 300_000:
         coder.clear()
     codes = np.fromiter(map(coder.__getitem__, words), np.uint64, len(words))
     flags = (codes & np.uint64(255)).astype(np.uint8)
-    tokens = codes >> np.uint64(8)
+    plain = codes >> np.uint64(8)
     number = flags & _NUMBER_FLAG > 0
-    starts = np.append(True, flags[:-1] & _END_FLAG > 0)
+    ends = flags & _END_FLAG > 0
     unit = (flags & _UNIT_FLAG > 0) & np.append(False, number[:-1]) & ~number
-    name = (flags & _NAME_FLAG > 0) & ~starts & ~unit
+    name = (flags & _NAME_FLAG > 0) & ~np.append(True, ends[:-1]) & ~unit
+    tokens, kinds = plain.copy(), np.zeros(len(words), np.uint8)
     for where, flag in ((number, _NUMBER_FLAG), (name, _NAME_FLAG), (unit, _UNIT_FLAG)):
-        tokens[where] = _PLACEHOLDERS[flag]
-    return tokens, number | name | unit
+        tokens[where], kinds[where] = _PLACEHOLDERS[flag], flag
+    joined = (kinds[1:] == kinds[:-1]) & (kinds[1:] > 0) & ~ends[:-1]
+    first = np.flatnonzero(np.append(True, ~joined))
+    last = np.append(first[1:], len(words)) - 1
+    # A capital that begins a question makes no name, wherever the question stands.
+    leading = np.where(name[last], plain[last], tokens[last])
+    return _Template(tokens[first], kinds[first] > 0, np.append(first, len(words)), leading)
+
+
+def _literals(words: list[str]) -> np.ndarray:
+    """Hashes of the words themselves, without punctuation around them."""
+    return np.array([xxhash.xxh64_intdigest((w.strip(_MARKS) or w).lower().encode("utf-8", "surrogatepass")) for w in words], np.uint64)
+
+
+@lru_cache(maxsize=32)
+def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first 2 ** ``bits`` powers of the hash factor and of its inverse."""
+    return tuple(np.cumprod(np.append(np.uint64(1), np.full((1 << bits) - 1, f, np.uint64)), dtype=np.uint64) for f in (_FACTOR, pow(_FACTOR, -1, 1 << 64)))
+
+
+def _hashes(tokens: np.ndarray, size: int) -> np.ndarray:
+    """The hash of each window of ``size`` tokens, from running sums."""
+    up, down = _powers(len(tokens).bit_length())
+    sums = np.append(np.uint64(0), np.cumsum(tokens * up[: len(tokens)], dtype=np.uint64))
+    return (sums[size:] - sums[:-size]) * down[: len(sums) - size]
+
 
+def _whole_hashes(template: _Template, words: list[str], size: int, literal: bool) -> np.ndarray:
+    """As ``_hashes``, for windows that hold a whole item of ``size`` tokens, or
+    of ``size`` words if ``literal``."""
+    tokens = _literals(words) if literal else template.tokens
+    if len(tokens) < size:
+        return np.zeros(0, np.uint64)
+    found = _hashes(tokens, size)
+    if not literal:
+        found += (template.leading - tokens)[: len(found)]
+    return found ^ np.uint64(xxhash.xxh64_intdigest(f"{size} {literal}"))
 
-def template_windows(texts: DataFrame, key: str, text: str, only: np.ndarray | None = None, size: int = WINDOW_WORDS) -> DataFrame:
-    """(key, position, hash, slots) of each window of ``size`` words that has
-    ``MIN_LITERALS`` words outside placeholders.  slots are the words under the
-    placeholders.  With ``only``, a sorted array, just windows whose hash is in it."""
-    shared = texts.sparkSession.sparkContext.broadcast(only)
+
+def _usable(template: _Template, size: int) -> np.ndarray:
+    """Whether each window has ``MIN_LITERALS`` tokens that aren't placeholders."""
+    filled = np.append(0, np.cumsum(template.open))
+    return filled[size:] - filled[:-size] <= size - MIN_LITERALS
+
+
+def _cut(texts: DataFrame, key: str, text: str, windows: Callable[[list[str], _Coder], Iterator[tuple]], schema: str) -> DataFrame:
+    """(key, *``schema``) with a row for each tuple that ``windows`` gives for a text."""
+    fields = StructType.fromDDL(schema)
+    names = ["key", *fields.names]
     kind = texts.schema[key].dataType.simpleString()
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder, wanted = _Coder(), shared.value
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyspark.sql.pandas.types import to_arrow_schema
+
+        types, coder = [f.type for f in to_arrow_schema(fields)], _Coder()
         for batch in batches:
             for part, begin, n in slices(batch.column(1), 4 << 20):
-                owners, positions, hashes, slots = [], [], [], []
-                for i, value in enumerate(part.to_pylist()):
-                    words = (value or "").split()
-                    count = len(words) - size + 1
-                    if count < 1:
-                        continue
-                    tokens, open_ = _template(words, coder)
-                    h = np.zeros(count, np.uint64)
-                    for j in range(size):
-                        h += tokens[j : j + count] * _FACTORS[j + 1]
-                    filled = np.append(0, np.cumsum(open_))
-                    good = filled[size:] - filled[:count] <= size - MIN_LITERALS
-                    if wanted is not None:
-                        at = np.searchsorted(wanted, h)
-                        good &= wanted[np.minimum(at, len(wanted) - 1)] == h if len(wanted) else False
-                    for p in np.flatnonzero(good):
-                        owners.append(begin + i)
-                        positions.append(int(p))
-                        hashes.append(h[p])
-                        slots.append([words[q].strip(_EDGES) for q in range(p, p + size) if open_[q]])
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(owners, pa.int64())), pa.array(positions, pa.int32()),
-                     pa.array(np.array(hashes, np.uint64).view(np.int64)), pa.array(slots, pa.list_(pa.string()))],
-                    names=["key", "position", "hash", "slots"],
-                )
+                rows = [(begin + i, *row) for i, value in enumerate(part.to_pylist()) if (words := (value or "").split()) for row in windows(words, coder)]
+                owners, *columns = zip(*rows) if rows else [()] * len(names)
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(owners, pa.int64())), *map(pa.array, columns, types)], names=names)
+
+    return texts.select(key, text).mapInArrow(run, f"key {kind}, {schema}")
+
+
+def _signed(h: np.uint64) -> int:
+    return int(h.astype(np.int64))
+
 
-    return texts.select(key, text).mapInArrow(cut, f"key {kind}, position int, hash bigint, slots array<string>")
+def item_windows(benchmark: DataFrame, key: str, text: str) -> DataFrame:
+    """The windows of each item, with the number of its windows and of its tokens."""
+
+    def windows(words: list[str], coder: _Coder) -> Iterator[tuple]:
+        template, size = _template(words, coder), WINDOW_WORDS
+        n = len(template.tokens)
+        good = np.flatnonzero(_usable(template, size)) if n >= size else np.zeros(0, int)
+        total = max(1, len(good))
+        if len(good):
+            h = _hashes(template.tokens, size)
+            for p in good:
+                yield int(p), _signed(h[p]), template.values(words, p, size), 0, total, n
+
+    return _cut(benchmark, key, text, windows, "item_position int, hash bigint, item_slots array<string>, whole int, total int, tokens int")
+
+
+def document_windows(docs: DataFrame, key: str, text: str, whole: list[int], only: np.ndarray | None = None) -> DataFrame:
+    """The windows of each document that an item could have, ``whole`` being the
+    lengths of whole items.  With ``only``, a sorted array, just windows whose hash
+    is in it."""
+    shared = docs.sparkSession.sparkContext.broadcast(only)
+
+    def listed(h: np.ndarray) -> np.ndarray:
+        wanted = shared.value
+        if wanted is None:
+            return np.ones(len(h), bool)
+        return wanted[np.minimum(np.searchsorted(wanted, h), len(wanted) - 1)] == h if len(wanted) else np.zeros(len(h), bool)
+
+    def windows(words: list[str], coder: _Coder) -> Iterator[tuple]:
+        template, size = _template(words, coder), WINDOW_WORDS
+        if len(template.tokens) >= size:
+            h = _hashes(template.tokens, size)
+            for p in np.flatnonzero(_usable(template, size) & listed(h)):
+                yield int(p), _signed(h[p]), template.values(words, p, size)
+        for length in whole:
+            h = _whole_hashes(template, words, abs(length), length < 0)
+            for p in np.flatnonzero(listed(h)):
+                yield int(p), _signed(h[p]), template.values(words, p, length) if length > 0 else []
+
+    return _cut(docs, key, text, windows, "position int, hash bigint, slots array<string>")
+
+
+def _fill(known: dict[str, str], pairs: set[tuple[int, str, str]]) -> tuple[dict[str, str], bool] | None:
+    """``known`` values of an item's placeholders with those of ``pairs``, and
+    whether all of these are the item's own; None if a placeholder gets two.
+
+    At an item's ends (side -1 and 1) the text around it may go on with the same
+    type, so a value may be longer there.
+    """
+    known, own = dict(known), True
+    for side, item, value in sorted(pairs, key=lambda p: p[0] != 0):
+        if not side and known.setdefault(item, value) != value:
+            return None
+        wanted = known.get(item, item)
+        if side and (value.endswith(" " + wanted) if side < 0 else value.startswith(wanted + " ")):
+            value = wanted
+        if value != wanted and item in known:
+            return None
+        own &= value == item
+    return known, own
+
+
+def _nearby(tokens: int) -> int:
+    """How many words may be put in or left out of an item."""
+    return WINDOW_WORDS + tokens // 4
+
+
+def align(matches: list[dict], total: int, tokens: int, min_coverage: float) -> tuple[float, bool] | None:
+    """Coverage and verbatim of the best alignment of matched windows, if there
+    is one that counts."""
+    shifts: dict[int, dict[int, set]] = defaultdict(dict)
+    for m in matches:
+        q = m["item_position"]
+        first = 0 if len(m["item_slots"]) == tokens else q
+        pairs = {((first + j == tokens - 1) - (first + j == 0), i, v) for j, (i, v) in enumerate(zip(m["item_slots"], m["slots"])) if i is not None}
+        shifts[m["position"] - q].setdefault(q, set()).update(pairs)
+    order = sorted(shifts, key=lambda s: (-len(shifts[s]), s))
+    best, tried = (0.0, False), set()
+    for anchor in order:
+        if anchor in tried:
+            continue
+        covered, known, verbatim = set(), {}, True
+        for shift in [anchor, *(s for s in order if s != anchor and abs(s - anchor) <= _nearby(tokens))]:
+            new = shifts[shift].keys() - covered
+            filled = _fill(known, set().union(*(shifts[shift][q] for q in new)))
+            if filled:
+                known, verbatim = filled[0], verbatim and filled[1]
+                covered |= new
+                tried.add(shift)
+            elif shift == anchor:
+                break
+        best = max(best, (len(covered) / total, verbatim and bool(covered)))
+    if best[0] >= min_coverage and best[0]:
+        return best
+    quoted = 0
+    for windows in shifts.values():
+        begin = end = count = 0
+        for q in sorted(q for q, pairs in windows.items() if (filled := _fill({}, pairs)) and filled[1]):
+            begin, count = (begin, count + 1) if count and q <= end else (q, 1)
+            end = q + WINDOW_WORDS
+            if end - begin >= MIN_QUOTE:
+                quoted = max(quoted, count)
+    return (quoted / total, True) if quoted else None
 
 
 def find_contamination(
@@ -127,38 +283,47 @@ def find_contamination(
     benchmark item that it holds.
 
     coverage is the share of the item's template windows found in one alignment
-    with consistent placeholders.  verbatim tells whether every placeholder has
-    the item's own value.  Items shorter than a window can't be found.  Null
-    and empty texts match nothing; repeated rows count once; other columns are
-    ignored.
+    with consistent placeholders.  It is ``min_coverage`` or more, or less where
+    the document quotes ``MIN_QUOTE`` words in a row.  verbatim tells whether every
+    placeholder has the item's own value.  Items too short or too full of
+    placeholders for a window can't be found.
+    Null and empty texts match nothing; repeated rows count once; other columns
+    are ignored.
     """
-    items = materialize(
-        template_windows(benchmark, item_id, item_text).select(F.col("key").alias("item_id"), F.col("position").alias("item_position"), "hash", F.col("slots").alias("item_slots")).distinct(),
-        "benchmark-windows",
-    )
+    items = materialize(item_windows(benchmark, item_id, item_text).withColumnRenamed("key", "item_id").distinct(), "benchmark-windows")
     known = items.select("hash").distinct()
     only = None
     if known.count() <= MAX_SHARED_WINDOWS:
         only = np.sort(known.toPandas()["hash"].to_numpy(np.int64).view(np.uint64))
-    found = template_windows(docs, doc_id, text, only).withColumnRenamed("key", "doc_id").where("doc_id is not null")
-    aligned = (
+    whole = sorted(r.whole for r in items.where("whole <> 0").select("whole").distinct().collect())
+    found = document_windows(docs, doc_id, text, whole, only).withColumnRenamed("key", "doc_id").where("doc_id is not null")
+    # Overlapping blocks of a document, so long that each alignment lies within one.
+    reach = F.col("tokens") + 2 * (WINDOW_WORDS + F.floor(F.col("tokens") / 4)) + 1
+    block = F.floor(F.col("position") / reach)
+    matched = (
         found.join(items, "hash")
-        .where(F.size("slots") == F.size("item_slots"))
-        .groupBy("doc_id", "item_id", (F.col("position") - F.col("item_position")).alias("shift"))
-        .agg(
-            F.countDistinct("item_position").alias("windows"),
-            # At most as many as the item has windows.
-            F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots")))).alias("filled"),
-        )
+        .withColumn("block", F.explode(F.array(block, block - 1)))
+        .groupBy("doc_id", "item_id", "total", "tokens", "block")
+        .agg(F.collect_set(F.struct("position", "item_position", "slots", "item_slots")).alias("matches"))
+        .where(F.size("matches") >= F.least(F.col("total") * min_coverage, F.lit(-(-MIN_QUOTE // WINDOW_WORDS))))
+        .drop("block")
     )
-    consistent = F.size("filled") == F.size(F.array_distinct(F.transform("filled", lambda s: s["item_slots"])))
-    totals = items.groupBy("item_id").agg(F.countDistinct("item_position").alias("all_windows"))
+    ids = ", ".join(f"{c} {matched.schema[c].dataType.simpleString()}" for c in ("doc_id", "item_id"))
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for begin in range(0, batch.num_rows, 64):
+                part = batch.slice(begin, 64)
+                results = [align(r["matches"], r["total"], r["tokens"], min_coverage) for r in part.select(["matches", "total", "tokens"]).to_pylist()]
+                kept = pa.array([i for i, r in enumerate(results) if r], pa.int64())
+                coverage, verbatim = zip(*filter(None, results)) if len(kept) else ((), ())
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id").take(kept), part.column("item_id").take(kept), pa.array(coverage, pa.float64()), pa.array(verbatim, pa.bool_())],
+                    names=["doc_id", "item_id", "coverage", "verbatim"],
+                )
+
     return (
-        aligned.where(consistent)
-        .withColumn("verbatim", F.forall("filled", lambda s: s["item_slots"] == s["slots"]))
-        .join(totals, "item_id")
-        .withColumn("coverage", F.col("windows") / F.col("all_windows"))
-        .where(F.col("coverage") >= min_coverage)
+        matched.mapInArrow(judge, f"{ids}, coverage double, verbatim boolean")
         .groupBy("doc_id", "item_id")
         .agg(F.max("coverage").alias("coverage"), F.max("verbatim").alias("verbatim"))
     )

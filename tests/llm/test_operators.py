@@ -273,6 +273,21 @@ def test_contamination_finds_new_parameters(spark, odd):
     assert find_contamination(odd, benchmark).count() == 0 and find_contamination(docs, _empty(benchmark)).count() == 0
 
 
+def test_contamination_survives_other_word_counts(spark):
+    # Made-up questions and variants of them.
+    item = "A farmer gives Anna twelve red apples and she then puts half of them away so how many apples does Anna still have left over today"
+    long_item = " ".join(f"{a}{b}" for a in "bcdfghjk" for b in ("an", "el", "ir", "os", "um", "ay", "ek"))
+    texts = {
+        1: item.replace("apples and", "apples now and"), 2: item.replace("then puts", "puts"), 3: item.replace("Anna", "Mary Ann"),
+        4: "He said " + " ".join(long_item.split()[15:40]) + " and left", 5: " ".join(long_item.split()[15:27]),
+        6: item + " Answer follows",
+    }
+    docs = spark.createDataFrame(list(texts.items()), "doc_id int, text string")
+    benchmark = spark.createDataFrame([(1, item), (2, long_item)], "item_id int, text string")
+    got = {(r.doc_id, r.item_id, r.verbatim) for r in find_contamination(docs, benchmark).collect()}
+    assert got == {(1, 1, True), (2, 1, True), (3, 1, False), (4, 2, True), (6, 1, True)}
+
+
 def test_url_rules(spark):
     urls = {
         1: "http://A.Example.org/es/x?q#f", 2: "https://example.org/en/12", 3: "http://example.org/en/2", 4: "http://org", 5: None, 6: "no scheme",
