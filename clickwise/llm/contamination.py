@@ -166,7 +166,12 @@ def _signed(h: np.uint64) -> int:
 
 
 def item_windows(benchmark: DataFrame, key: str, text: str) -> DataFrame:
-    """The windows of each item, with the number of its windows and of its tokens."""
+    """The windows of each item, with the number of its windows and of its tokens.
+
+    An item with fewer than two usable windows is also a window as a whole: with
+    its own words, and as a template where that has enough literals.  ``whole`` is
+    the window's length then, negative for own words, and otherwise 0.
+    """
 
     def windows(words: list[str], coder: _Coder) -> Iterator[tuple]:
         template, size = _template(words, coder), WINDOW_WORDS
@@ -177,6 +182,11 @@ def item_windows(benchmark: DataFrame, key: str, text: str) -> DataFrame:
             h = _hashes(template.tokens, size)
             for p in good:
                 yield int(p), _signed(h[p]), template.values(words, p, size), 0, total, n
+        if len(good) < 2:
+            place = int(good[0]) if len(good) else 0
+            yield place, _signed(_whole_hashes(template, words, len(words), True)[0]), [], -len(words), total, n
+            if n - template.open.sum() >= MIN_LITERALS:
+                yield place, _signed(_whole_hashes(template, words, n, False)[0]), template.values(words, 0, n), n, total, n
 
     return _cut(benchmark, key, text, windows, "item_position int, hash bigint, item_slots array<string>, whole int, total int, tokens int")
 
@@ -286,7 +296,7 @@ def find_contamination(
     with consistent placeholders.  It is ``min_coverage`` or more, or less where
     the document quotes ``MIN_QUOTE`` words in a row.  verbatim tells whether every
     placeholder has the item's own value.  Items too short or too full of
-    placeholders for a window can't be found.
+    placeholders for a window are found as a whole, even those of a single word.
     Null and empty texts match nothing; repeated rows count once; other columns
     are ignored.
     """

@@ -288,6 +288,17 @@ def test_contamination_survives_other_word_counts(spark):
     assert got == {(1, 1, True), (2, 1, True), (3, 1, False), (4, 2, True), (6, 1, True)}
 
 
+def test_contamination_finds_items_without_a_window(spark):
+    # Made-up questions.
+    items = {1: "What is 12 * 7 ?", 2: "Who wrote Hamlet?", 3: "What is the capital of France?", 4: "Add 3 Tom 4 Ann 5 Bob 6 Eve 7 Kim 8 Joe 9", 5: "", 6: None}
+    texts = {
+        1: "Now solve this: What is 12 * 7 ? It is easy", 2: "what is 12 + 7 ?", 3: "the question Who wrote Hamlet? was asked",
+        4: "they asked What is the capital of Spain? again", 5: "see Add 3 Tom 4 Ann 5 Bob 6 Eve 7 Kim 8 Joe 9 there", 6: "nothing", 7: None,
+    }
+    found = find_contamination(spark.createDataFrame(list(texts.items()), "doc_id int, text string"), spark.createDataFrame(list(items.items()), "item_id int, text string"))
+    assert {(r.doc_id, r.item_id, r.coverage, r.verbatim) for r in found.collect()} == {(1, 1, 1.0, True), (3, 2, 1.0, True), (4, 3, 1.0, False), (5, 4, 1.0, True)}
+
+
 def test_url_rules(spark):
     urls = {
         1: "http://A.Example.org/es/x?q#f", 2: "https://example.org/en/12", 3: "http://example.org/en/2", 4: "http://org", 5: None, 6: "no scheme",
