@@ -1,7 +1,7 @@
 """Main text of web pages by consensus over the pages of a host.
 
-Each page scores its containers and votes for the path of tags and classes that
-leads to the best one.  The votes of a host are counted in Spark, and all its
+Each page scores its containers by all text inside them and votes for the path of
+tags and classes that leads to the one that holds its article.  The votes of a host are counted in Spark, and all its
 pages are extracted again from the winning path.  A page on which scoring goes
 wrong, for instance because its article is short, is thus read like its
 neighbours.
@@ -24,6 +24,11 @@ _SILENT = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|head|noscript|template|s
 _TAG = re.compile(r"<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>")
 _CLASS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
+#: Share of a page's text that counts as nearly all of it, and the share from
+#: which an article or main element is taken for the page's own.
+NEARLY_ALL = 0.9
+OWN_ARTICLE = 0.25
+
 # Elements that hold other blocks, and those that only end a block.
 CONTAINERS = frozenset("body main article section div aside nav header footer form ul ol dl table td th blockquote figure details dialog menu".split())
 BREAKS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd tr tbody thead tfoot caption pre hr address figcaption summary legend fieldset option".split())
@@ -74,7 +79,7 @@ def _blocks(page: str | None) -> list[tuple[str, bool, str, int]]:
                     del stack[depth:]
                 continue
             names = " ".join(a or b or c for a, b, c in _CLASS.findall(m[3]))
-            general = ".".join(sorted({re.sub(r"\d+", "", n).lower() for n in names.split()} - {""}))
+            general = ".".join(sorted({re.sub(r"[\d/]+", "", n).lower() for n in names.split()} - {""}))
             in_article = any(s[0] in ("article", "main") for s in stack)
             wanted = stack[-1][2] and tag not in UNWANTED and (tag != "header" or in_article) and not (tag != "body" and _UNWANTED_CLASS.search(names))
             stack.append((tag, f"{stack[-1][1]}/{tag}" + (f".{general}" if general else ""), bool(wanted)))
@@ -84,12 +89,31 @@ def _blocks(page: str | None) -> list[tuple[str, bool, str, int]]:
 
 
 def best_path(page: str | None) -> str | None:
-    """The path of the container with most text outside links."""
-    scores: dict[str, float] = defaultdict(float)
+    """The path of the container that holds the page's article.
+
+    That is the article or main element with most text outside links.  Without
+    one it is the innermost container with nearly all such text, or those around
+    it that add text of their own, such as a title.
+    """
+    own: dict[str, int] = defaultdict(int)
+    held: dict[str, int] = defaultdict(int)
     for path, wanted, text, linked in _blocks(page):
         if wanted:
-            scores[path] += max(0, len(text) - 2 * linked) + 25 * ("/article" in path or "/main" in path)
-    return max(sorted(scores), key=scores.__getitem__) if scores else None
+            size = max(0, len(text) - 2 * linked)
+            own[path] += size
+            while path:
+                held[path] += size
+                path = path.rpartition("/")[0]
+            held[""] += size
+    if not held:
+        return None
+    articles = [p for p in sorted(held) if re.search(r"/(?:article|main)(?:\.[^/]*)?$", p)]
+    if articles and held[best := max(articles, key=held.__getitem__)] >= OWN_ARTICLE * held[""]:
+        return best
+    best = max((p for p in sorted(held) if held[p] >= NEARLY_ALL * held[""]), key=lambda p: p.count("/"))
+    while best and own[parent := best.rpartition("/")[0]]:
+        best = parent
+    return best
 
 
 def text_under(page: str | None, path: str | None) -> str:

@@ -17,7 +17,7 @@ from clickwise.llm import repeats, simhash
 from clickwise.llm.contamination import find_contamination
 from clickwise.llm.language import label_languages, train_languages
 from clickwise.llm.line_dedup import deduplicate_lines, within_edits
-from clickwise.llm.main_text import extract_main_text
+from clickwise.llm.main_text import best_path, extract_main_text, text_under
 from clickwise.llm.packing import pack_documents, pack_sizes
 from clickwise.llm.personal_data import find_personal_data, find_spans, fit_trees, luhn, redact, strict_spans, train_detector
 from clickwise.llm.quality import judge_quality
@@ -127,6 +127,18 @@ def test_main_text_follows_the_host(spark):
     assert extract_main_text(_empty(pages)).count() == 0
 
 
+def test_main_text_keeps_all_parts_of_an_article():
+    # Made-up pages.
+    long = "long text " * 30
+    for page, want in (
+        (f"<body><div>x</div><article><h1>T</h1><section>{long}</section></article>", ["T", long.strip()]),
+        (f"<body><article><div class=a>{long}</div><div class=b>{long}end</div></article>", [long.strip(), long + "end"]),
+        (f"<body><div class=top>x</div><div class=post><h1>T</h1><div class=text>{long}</div></div>", ["T", long.strip()]),
+        (f"<body><div class=page><div class=a>{long}</div><div class=b>{long}end</div></div>", [long.strip(), long + "end"]),
+    ):
+        assert text_under(page, best_path(page)).split("\n") == want
+
+
 def _kept(docs, length):
     seen, out = set(), {}
     for i, t in docs:
