@@ -157,7 +157,7 @@ def _label(texts: list[str | None], model: LanguageModel, penalty: float) -> lis
     words = _words(texts)
     n, states = len(texts), len(model.languages)
     if not len(words.first) or not states:
-        return [["und"] * n, [0.0] * n, [[] for _ in range(n)]]
+        return [["und"] * n, [0.0] * n, [[] for _ in range(n)], [0.0] * n]
     scores = np.stack([np.add.reduceat(w[words.bucket], words.first) for w in model.weights], 1)
     allowed = model.scripts[words.script]
     scores[~allowed & allowed.any(1, keepdims=True)] -= 1e4
@@ -166,8 +166,10 @@ def _label(texts: list[str | None], model: LanguageModel, penalty: float) -> lis
     first = np.concatenate([[0], np.cumsum(counts)[:-1]])
     labels = _viterbi(scores, first, counts, penalty)
     letters = np.diff(np.append(words.first, len(words.bucket)))
-    share = np.bincount(words.document * states + labels, letters, n * states).reshape(n, states)
-    top, total = share.argmax(1), share.sum(1)
+    # Words in a script that no language uses speak for none.
+    known = letters * allowed.any(1)
+    share = np.bincount(words.document * states + labels, known, n * states).reshape(n, states)
+    top, total = share.argmax(1), np.bincount(words.document, letters, n)
     spans: list[list] = [[] for _ in range(n)]
     change = np.flatnonzero(np.append(True, (np.diff(labels) != 0) | (np.diff(words.document) != 0)))
     for i, j in zip(change, np.append(change[1:], len(labels))):
@@ -177,20 +179,22 @@ def _label(texts: list[str | None], model: LanguageModel, penalty: float) -> lis
         [model.languages[k] if t else "und" for k, t in zip(top, total)],
         [float(share[i, k] / t) if t else 0.0 for i, (k, t) in enumerate(zip(top, total))],
         spans,
+        [float(k / t) if t else 0.0 for k, t in zip(share.sum(1), total)],
     ]
 
 
 def label_languages(docs: DataFrame, model: LanguageModel, text: str = "text", penalty: float = SWITCH_PENALTY) -> DataFrame:
-    """``docs`` with lang_pred, lang_score and lang_spans.
+    """``docs`` with lang_pred, lang_score, lang_spans and lang_known.
 
     lang_spans lists (begin, end, lang) in code points, end exclusive.
     lang_pred is the language of most letters and lang_score its share of them,
-    0 to 1.  A null text, or one without a letter, is ``und`` with score 0 and
+    0 to 1.  lang_known is the share of letters in words whose script some language
+    of the model uses; other words count for no language.  A null text, or one without a letter, is ``und`` with score 0 and
     no span.  Columns with these names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return append_columns(
         docs, text,
-        "lang_pred string, lang_score double, lang_spans array<struct<begin:int,end:int,lang:string>>",
+        "lang_pred string, lang_score double, lang_spans array<struct<begin:int,end:int,lang:string>>, lang_known double",
         lambda texts: _label(texts, shared.value, penalty),
     )

@@ -22,9 +22,9 @@ from clickwise.session import materialize
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents in a language that the labelled ones have.  Those without a
-    letter go."""
+    letter go, and those mostly in a script that no such language uses."""
     model = train_languages(docs.where(~jobs.held_out(F.col("doc_id"))))
-    return label_languages(docs, model).where("lang_pred <> 'und'").select(*docs.columns)
+    return label_languages(docs, model).where("lang_pred <> 'und' and lang_known >= 0.5").select(*docs.columns)
 
 
 def new_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

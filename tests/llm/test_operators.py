@@ -349,3 +349,16 @@ def test_languages_and_mixed_spans(spark, odd):
     assert [s.lang for s in spans] == ["aa", "bb"] and mixed[spans[0].begin : spans[0].end].count(" ") == 11
     assert label_languages(odd, model).count() == odd.count()
     assert label_languages(odd, train_languages(_empty(spark.createDataFrame(rows, "text string, lang string")))).count() == odd.count()
+
+
+def test_unknown_scripts_count_for_no_language(spark):
+    import corpus_pipeline
+
+    # Made-up documents; none of the labelled ones is in Cyrillic.
+    rows = [(i, f"the stone under the bridge {i}", "en") for i in range(20)] + [(i, f"der Stein unter der Bruecke {i}", "de") for i in range(20, 40)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, lang string")
+    new = spark.createDataFrame([(100, "камень под мостом", None), (101, "the stone мост under the bridge", None)], docs.schema)
+    got = {r.doc_id: r for r in label_languages(new, train_languages(docs)).collect()}
+    assert (got[100].lang_score, got[100].lang_known) == (0, 0) and got[101].lang_pred == "en" and 0.8 < got[101].lang_score < 1
+    kept = {r.doc_id for r in corpus_pipeline.known_language(spark, docs.union(new), "").collect()}
+    assert kept == {*range(40), 101}
