@@ -116,6 +116,16 @@ def test_trees_learn_a_rule_and_calibrate():
     assert labels[taken].mean() > 0.98 and taken.sum() > 0.9 * labels.sum() and model.thresholds[1] == np.inf
 
 
+def test_loose_phones_of_a_corpus_are_found(spark):
+    # Made-up numbers.
+    rng = random.Random(9)
+    rows = [(f"call +1 ({rng.randint(200, 999)}) 555-{rng.randint(1000, 9999)} or ({rng.randint(200, 999)}) 555-{rng.randint(1000, 9999)}, lot 12 345 {rng.randint(100, 999)}",) for _ in range(300)]
+    docs = spark.createDataFrame(rows, "text string")
+    for corpus in (docs, docs.select(F.regexp_replace("text", ", lot.*", "").alias("text"))):
+        found = find_spans("phone (030) 555-0123", train_detector(corpus))
+        assert found == [(6, 20, "phone", False)]
+
+
 def test_main_text_follows_the_host(spark):
     # Made-up pages.
     page = '<html><head><title>T</title></head><body><nav>menu</nav><div class="ad-1">buy</div><div class="post {n}"><h1>Head {n}</h1><p>One &amp; two<br>three &#233;</div>{rest}</body></html>'
