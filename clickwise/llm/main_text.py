@@ -19,8 +19,11 @@ from pyspark.sql import functions as F
 from clickwise.llm.arrow import append_columns
 from clickwise.llm.urls import url_parts
 
-# Elements whose content is never text of the page.
-_SILENT = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|head|noscript|template|svg|iframe|object|select|textarea|button|title)\b.*?(?:</\1\s*>|\Z)", re.S | re.I)
+# What runs on to the end of the page if nothing ends it.
+_CODE = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style)\b.*?(?:</\1\s*>|\Z)", re.S | re.I)
+# Tags of other elements whose content is never text of the page.
+_SILENT = re.compile(r"<(/?)(noscript|template|svg|iframe|object|select|textarea|button|title)\b(?:[^<>\"']|\"[^\"]*\"|'[^']*')*>", re.I)
+_NESTING = frozenset("template svg object".split())
 _TAG = re.compile(r"<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>")
 _CLASS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
@@ -40,9 +43,32 @@ _UNWANTED_CLASS = re.compile(
 )
 
 
+def _without_silent(page: str) -> str:
+    """The page without elements that hold no text of it.  Of one that is never
+    closed only the tag is ignored, and what follows stays."""
+    source = _CODE.sub(" ", page)
+    opened: dict[str, list[int]] = defaultdict(list)
+    spans = []
+    for m in _SILENT.finditer(source):
+        tag = m[2].lower()
+        if m[1]:
+            if opened[tag]:
+                spans.append((opened[tag].pop(), m.end()))
+        elif tag != "svg" or not m[0].endswith("/>"):
+            if tag not in _NESTING:
+                opened[tag].clear()
+            opened[tag].append(m.start())
+    pieces, at = [], 0
+    for begin, end in sorted(spans):
+        if begin >= at:
+            pieces.append(source[at:begin])
+        at = max(at, end)
+    return " ".join([*pieces, source[at:]])
+
+
 def _blocks(page: str | None) -> list[tuple[str, bool, str, int]]:
     """(path, wanted, text, link characters) of the page's blocks in order."""
-    source = _SILENT.sub(" ", page or "")
+    source = _without_silent(page or "")
     stack: list[tuple[str, str, bool]] = [("", "", True)]  # tag, path, wanted
     out: list[tuple[str, bool, str, int]] = []
     pieces: list[str] = []

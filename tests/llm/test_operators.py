@@ -149,6 +149,18 @@ def test_main_text_keeps_all_parts_of_an_article():
         assert text_under(page, best_path(page)).split("\n") == want
 
 
+def test_unclosed_elements_keep_the_text_behind_them():
+    # Made-up pages.
+    for page, want in (
+        ("<html><head><title>x</title><meta charset=utf-8><body><article><p>one<p>two</article>", "one\ntwo"),
+        ("<head><title>x</title><article><p>one<p>two</article>", "one\ntwo"),
+        ("<article><p>one <svg width='1'/><p>two<svg><svg>x</svg>y</svg></article>", "one\ntwo"),
+        ("<article><p>one<button><p>two<select><p>three<button>x</button></article>", "one\ntwo\nthree"),
+        ("<article><p>one<script>x<p>two</article>", "one"),
+    ):
+        assert text_under(page, best_path(page)) == want
+
+
 def _kept(docs, length):
     seen, out = set(), {}
     for i, t in docs:
