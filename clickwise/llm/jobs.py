@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwise.llm.contamination import find_contamination
+from clickwise.llm.divergence import source_divergence
 from clickwise.llm.language import label_languages, train_languages
 from clickwise.llm.line_dedup import deduplicate_lines
 from clickwise.llm.main_text import extract_main_text
@@ -19,6 +20,8 @@ from clickwise.llm.packing import pack_documents
 from clickwise.llm.personal_data import find_personal_data, train_detector
 from clickwise.llm.quality import judge_quality
 from clickwise.llm.repeats import remove_repeats
+from clickwise.llm.search import search_documents
+from clickwise.llm.similar_sets import group_similar_sets
 from clickwise.llm.simhash import group_near_duplicates
 from clickwise.llm.urls import judge_urls
 
@@ -120,3 +123,18 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document is left without strings that came earlier."""
     kept = remove_repeats(read(spark, data_dir, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best documents for every benchmark item."""
+    return search_documents(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shingle count and group of every document, linked by shared shingles."""
+    return group_similar_sets(read(spark, data_dir, "documents"))
+
+
+def source_wording(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each source's wording differs from other sources and its language."""
+    return source_divergence(read(spark, data_dir, "documents"))
