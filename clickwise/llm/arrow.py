@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -60,3 +61,20 @@ def slices(values: pa.Array, slice_bytes: int) -> Iterator[tuple[pa.Array, int,
         held += size
     if begin < len(sizes):
         yield values.slice(begin), begin, len(sizes) - begin
+
+
+def equal_runs(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[list[list[np.ndarray]]]:
+    """The columns of each run of rows that agree in the first ``keys`` columns,
+    in lists of the runs that end in one batch.  Rows must come sorted by these."""
+    held: list[np.ndarray] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        columns = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
+        if held:
+            columns = [np.concatenate(c) for c in zip(held, columns)]
+        cuts = np.flatnonzero(np.any([c[1:] != c[:-1] for c in columns[:keys]], axis=0)) + 1
+        held = [c[cuts[-1] if len(cuts) else 0 :] for c in columns]
+        yield [[c[i:j] for c in columns] for i, j in zip([0, *cuts[:-1]], cuts)]
+    if held:
+        yield [held]

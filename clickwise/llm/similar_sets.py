@@ -15,7 +15,7 @@ parity sketches, which never overstate a difference, and then exactly.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickwise.llm.arrow import append_columns, slices
+from clickwise.llm.arrow import append_columns, equal_runs, slices
 from clickwise.llm.components import connected_components
 from clickwise.session import materialize
 
@@ -122,7 +122,7 @@ def sketch(elements: np.ndarray) -> bytes:
     return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
 
 
-def _sketches(values: list[bytes]) -> np.ndarray:
+def _sketches(values: Sequence[bytes]) -> np.ndarray:
     """Sketches as rows of equal length: longer ones are folded."""
     size, rows = min(map(len, values)), []
     for value in values:
@@ -175,33 +175,57 @@ def _linked(edges: DataFrame, docs: DataFrame, sets: DataFrame, shingle_words: i
     return edges.join(b, "b").join(a, "a").where(100 * common >= percent * union).select("a", "b")
 
 
+def _near(bits: np.ndarray, others: np.ndarray, n: int, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sets may be similar to one of ``n`` elements, by their sketches."""
+    return np.bitwise_count(others ^ bits).sum(1, dtype=np.int64) <= (sizes + n) * (100 - percent) // (100 + percent)
+
+
+def _promising(edges: DataFrame, known: DataFrame, percent: int) -> DataFrame:
+    """The (a, b) rows of ``edges`` that size and sketch don't rule out."""
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n, m = batch["n_a"].to_numpy(), batch["n_b"].to_numpy()
+            near = []
+            for i, pair in enumerate(zip(batch["sketch_a"].to_pylist(), batch["sketch_b"].to_pylist())):
+                a, b = _sketches(pair)
+                near.append(bool(_near(a, b[None], n[i], m[i : i + 1], percent)[0]))
+            yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
+
+    for mark in ("a", "b"):
+        edges = edges.join(known.select(F.col("node").alias(mark), F.col("n").alias(f"n_{mark}"), F.col("sketch").alias(f"sketch_{mark}")), mark)
+    return edges.where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")).mapInArrow(judge, "a bigint, b bigint")
+
+
 def _candidates(groups: DataFrame, percent: int) -> DataFrame:
     """(a, b): sets that share a signature, belong to different components and may
     be similar by size and sketch.  ``groups``: key, node, component, n, sketch."""
     counted = groups.groupBy("key").count().where(F.col("count") > MAX_GROUP).select("key", F.ceil(F.col("count") / MAX_GROUP).cast("int").alias("chunks"))
     mine = F.pmod(F.xxhash64("node"), F.col("chunks")).cast("int")
     pair = F.explode(F.transform(F.sequence(F.lit(0), F.col("chunks") - 1), lambda j: F.struct(F.least(mine, j).alias("x"), F.greatest(mine, j).alias("y"))))
-    dealt = groups.join(counted, "key", "left").fillna(1, ["chunks"]).withColumn("pair", pair).withColumn("first", mine == F.col("pair.x"))
-
-    def compare(group: pa.Table) -> pa.Table:
-        group = group.sort_by("n")
-        n, component = group["n"].to_numpy(), group["component"].to_numpy()
-        node, first, bits = group["node"].to_numpy(), group["first"].to_numpy(), _sketches(group["sketch"].to_pylist())
-        across = not first.all()
-        found = []
-        for i in range(len(n) - 1):
-            end = np.searchsorted(n, 100 * n[i] // percent, "right")
-            other = np.arange(i + 1, end)
-            other = other[component[other] != component[i]]
-            if across:
+    dealt = (
+        groups.join(counted, "key", "left").fillna(1, ["chunks"]).withColumn("pair", pair)
+        .select("key", "pair.x", "pair.y", "n", "component", "node", (mine == F.col("pair.x")).alias("first"), "sketch")
+    )
+
+    def pairs(x: int, y: int, n: np.ndarray, component: np.ndarray, node: np.ndarray, first: np.ndarray, sketches: np.ndarray) -> Iterator[np.ndarray]:
+        bits = _sketches(sketches)
+        for i, end in enumerate(np.searchsorted(n, 100 * n // percent, "right")):
+            other = i + 1 + np.flatnonzero(component[i + 1 : end] != component[i])
+            if x < y:
                 other = other[first[other] != first[i]]
-            differ = np.bitwise_count(bits[other] ^ bits[i]).sum(1, dtype=np.int64)
-            other = other[differ <= (n[other] + n[i]) * (100 - percent) // (100 + percent)]
-            found.append(np.stack([np.full(len(other), node[i]), node[other]]))
-        a, b = np.concatenate(found, 1) if found else np.zeros((2, 0), np.int64)
-        return pa.table({"a": pa.array(np.minimum(a, b)), "b": pa.array(np.maximum(a, b))})
+            if len(other):
+                other = other[_near(bits[i], bits[other], n[i], n[other], percent)]
+                yield np.stack([np.full(len(other), node[i]), node[other]])
 
-    return dealt.groupBy("key", "pair").applyInArrow(compare, "a bigint, b bigint").distinct()
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for runs in equal_runs(batches, 3):
+            found = [p for key, x, y, *columns in runs for p in pairs(x[0], y[0], *columns)]
+            a, b = np.concatenate(found, 1) if found else np.zeros((2, 0), np.int64)
+            ends = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)]), axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(ends[0]), pa.array(ends[1])], names=["a", "b"])
+
+    return dealt.repartition("key", "x", "y").sortWithinPartitions("key", "x", "y", "n").mapInArrow(compare, "a bigint, b bigint").distinct()
 
 
 def group_similar_sets(
@@ -237,18 +261,27 @@ def group_similar_sets(
         .where("first <> last").select("key", "node", "first"),
         "shared-signatures",
     )
+    known = materialize(
+        sets.join(shared.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.first("n").alias("n"), F.first("sketch").alias("sketch")),
+        "shared-sets",
+    )
     likely = (
         shared.where("node <> first").groupBy("node", "first").count()
         .groupBy(F.col("node").alias("b")).agg(F.max_by("first", F.struct("count", "first")).alias("a"))
     )
-    links = materialize(_linked(materialize(likely, "likely-links"), plain, sets, shingle_words, min_percent), "set-links")
+    likely = materialize(_promising(likely, known, min_percent), "likely-links")
+    links = materialize(_linked(likely, plain, sets, shingle_words, min_percent), "set-links")
     groups = connected_components(links)
 
-    # Sets that are still apart in spite of a common signature.
-    labelled = shared.select("key", "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    apart = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("key")
-    known = sets.groupBy("node").agg(F.first("n").alias("n"), F.first("sketch").alias("sketch"))
-    mixed = labelled.join(apart, "key").distinct().join(known, "node")
+    # Sets that are still apart in spite of a common signature.  Many signatures
+    # are shared by the very same sets; one of these is enough.
+    labelled = shared.select("key", "node").distinct().join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    same = [F.count("*").alias("count"), F.bit_xor(F.xxhash64("node")).alias("h"), F.bit_xor(F.xxhash64(F.lit(1), "node")).alias("g")]
+    apart = (
+        labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), *same).where("low <> high")
+        .groupBy("count", "h", "g").agg(F.min("key").alias("key")).select("key")
+    )
+    mixed = labelled.join(apart, "key").join(known, "node")
     more = _linked(materialize(_candidates(mixed, min_percent), "set-candidates"), plain, sets, shingle_words, min_percent)
     groups = connected_components(links.union(more))
 
