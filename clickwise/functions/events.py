@@ -37,18 +37,22 @@ def payload_variant(value: Column) -> Column:
     """Parse message bytes as JSON into a VARIANT.
 
     Null when the bytes are null, empty, not valid UTF-8 (a plain cast would
-    silently keep the bad bytes) or not one JSON value.  Single quotes, duplicate
-    keys, cut-off text and text after the value are not JSON.
+    silently keep the bad bytes) or not one JSON value.  Single quotes, cut-off text
+    and text after the value are not JSON.  An object that names a key twice is
+    null too, as it doesn't say which value holds.
     """
-    # The parser stops after the first value.  The payload is therefore parsed
-    # as a field of an object that ends with the payload's checksum: if that is
-    # missing, the parser stopped early.
+    # The parser stops after the first value.  The payload is therefore parsed as
+    # the first of two elements, the second being its checksum: if that is not the
+    # next and last one, the text is more than one value.
     text = value.cast("string")
     checksum = F.crc32(value)
-    whole = F.try_parse_json(F.concat(F.lit('{"payload":'), text, F.lit(',"end":'), checksum.cast("string"), F.lit("}")))
+    whole = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), checksum.cast("string"), F.lit("]")))
     return F.when(F.is_valid_utf8(text), F.get(F.transform(
         F.array(whole),
-        lambda v: F.when(F.try_variant_get(v, "$.end", "bigint") == checksum, F.try_variant_get(v, "$.payload", "variant")),
+        lambda v: F.when(
+            (F.try_variant_get(v, "$[1]", "bigint") == checksum) & F.try_variant_get(v, "$[2]", "variant").isNull(),
+            F.try_variant_get(v, "$[0]", "variant"),
+        ),
     ), F.lit(0)))
 
 

@@ -16,6 +16,7 @@ PAYLOADS = [
     ("null_event_time", b'{"user_id":1,"event_type":"x","event_time":null,"timestamp":"2024-03-04T00:00:00-05:00"}', None),
     ("extra_unknown_type", b'{"user_id":1,"event_type":"page_view","event_time":"2024-03-04T00:00:00+05:30","app_version":"9"}', None),
     ("no_item", b'{"user_id":1,"event_type":"view","event_time":"2024-03-04T00:00:00Z"}', None),
+    ("space_around", b" \n" + GOOD + b"\r\n ", None),
     ("bad_json", b"{bad", "payload"),
     ("single_quotes", b"{'user_id': 1}", "payload"),
     ("array", b"[1]", "payload"),
@@ -23,6 +24,13 @@ PAYLOADS = [
     ("empty", b"", "payload"),
     ("null_value", None, "payload"),
     ("cut_off", b'{"user_id":1,"event_type":"vi', "payload"),
+    ("second_value", GOOD + b" " + GOOD, "payload"),
+    ("field_behind", GOOD + b',"x":2', "payload"),
+    ("value_behind", GOOD + b",2", "payload"),
+    ("bracket_behind", GOOD + b"]", "payload"),
+    ("brace_behind", GOOD + b"}", "payload"),
+    ("array_behind", GOOD + b",[1", "payload"),
+    ("repeated_key", b'{"user_id":1,"user_id":2,"event_type":"view","event_time":"2024-03-04T00:00:00Z"}', "payload"),
     ("bad_utf8", b'{"user_id":1,"event_type":"v\xffiew","event_time":"2024-03-04T00:00:00Z"}', "payload"),
     ("user_missing", b'{"event_type":"view","event_time":"2024-03-04T00:00:00Z"}', "user"),
     ("user_text", b'{"user_id":"7","event_type":"view","event_time":"2024-03-04T00:00:00Z"}', "user"),
@@ -63,7 +71,7 @@ def test_decode_keeps_fields_exactly_and_nulls_bad_payloads(spark):
     assert (ok.event_id, ok.user_id, ok.item_id, ok.event_type, ok.device, ok.country) == ("e1", 7, 3, "view", "mobile", "us")
     assert rows[1].event_time == "2024-03-04T02:00:00.123456+02:00"
     assert rows[3].event_time == "2024-03-04T00:00:00-05:00"
-    assert rows[15].user_id is None
+    assert rows[[n for n, *_ in PAYLOADS].index("user_text")].user_id is None
     for i, (_, _, reason) in enumerate(PAYLOADS):
         if reason == "payload":
             assert all(rows[i][c] is None for c in ("event_id", "user_id", "item_id", "event_type", "event_time"))
