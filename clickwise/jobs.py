@@ -18,6 +18,7 @@ from clickwise.operators import events as evops
 from clickwise.operators import metrics as mt
 from clickwise.operators import ratings as rt
 from clickwise.operators import recommend as rc
+from clickwise.operators import similar_items as si
 from clickwise.operators import split as sp
 from clickwise.operators import trailing as tr
 from clickwise.operators import windows as wn
@@ -29,6 +30,10 @@ from clickwise.streaming import capture
 from clickwise.streaming import trailing as strail
 
 
+#: When the stored model scores were served as recommendations.
+SERVED_AT = "2024-03-04T00:00:00Z"
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
@@ -153,6 +158,18 @@ def pair_ratings(spark, data_dir):
     return _pairs(spark, data_dir)
 
 
+def deduplicated_ratings(spark, data_dir):
+    """Ratings from the topic without redelivered events; the interaction rows
+    behind them are stored first."""
+    folder = work_dir(spark, "deduplicated-interactions")
+    src.write_interactions(evops.first_deliveries(_messages(spark, data_dir)), folder)
+    return rt.counted_pair_ratings(src.scan_interactions(spark, folder))
+
+
+def similar_items(spark, data_dir):
+    return si.similar_items(_pairs(spark, data_dir).where("is_positive = 1"))
+
+
 def user_pair_counts(spark, data_dir):
     return rt.user_pair_counts(_pairs(spark, data_dir))
 
@@ -266,6 +283,11 @@ def unseen_top_k_all_users(spark, data_dir):
     return rc.unseen_top_k(_scores(spark, data_dir), None, _pairs(spark, data_dir))
 
 
+def recommendation_outcomes(spark, data_dir, since: str = SERVED_AT):
+    """What became of the items recommended to all users at the time ``since``."""
+    return rc.recommendation_outcomes(unseen_top_k_all_users(spark, data_dir), _accepted(spark, data_dir), since)
+
+
 def recommendation_hits(spark, data_dir):
     ranked, s = _unseen_ranked_for_test_users(spark, data_dir)
     return mt.recommendation_hits(ranked, sp.relevant_pairs(s))
@@ -354,6 +376,10 @@ def session_activity_counts(spark, data_dir):
     return wn.session_activity(_accepted(spark, data_dir))
 
 
+def session_funnel(spark, data_dir):
+    return wn.session_funnel(_accepted(spark, data_dir))
+
+
 def feature_freshness(spark, data_dir):
     return wn.feature_freshness(_accepted(spark, data_dir), _table(spark, data_dir, "window_features"))
 
@@ -440,6 +466,15 @@ def trailing_feature_consumer(spark, data_dir):
     return spark.read.parquet(paths.counts).drop("batch_id")
 
 
+def interruptible_consumer_state(spark, data_dir):
+    """Per-user state after all messages, starting from the stored one and saved
+    every 50,000 events on the way."""
+    return consumer.run_resumable_consumer(
+        _message_stream(spark, data_dir), _table(spark, data_dir, "consumer_state"),
+        work_dir(spark, "consumer-versions"), work_dir(spark, "consumer-versions-checkpoint"), save_every=50_000,
+    )
+
+
 def feature_backfill(spark, data_dir):
     paths = consumer.BackfillPaths(
         decoded=work_dir(spark, "backfill-decoded"),

@@ -91,6 +91,22 @@ def accepted_events(messages: DataFrame) -> DataFrame:
     )
 
 
+def first_deliveries(messages: DataFrame) -> DataFrame:
+    """Accepted events without redeliveries: of those with one event_id, the one
+    with the earliest message timestamp, then partition, then offset.
+
+    Events without an id are all kept; each is a group of its own, so they don't
+    meet in one task.  Copies are dropped before the shuffle as well.
+    """
+    event = F.struct("event_id", "user_id", "item_id", "event_type", "event_time", "device", "country", "session_id")
+    no_id = F.col("event_id").isNull()
+    accepted = decoded_messages(messages).where(F.col("reason").isNull())
+    kept = accepted.groupBy("event_id", F.when(no_id, F.col("partition")).alias("_partition"), F.when(no_id, F.col("offset")).alias("_offset")).agg(
+        F.min_by(F.struct("partition", "offset", event.alias("event")), F.struct("timestamp", "partition", "offset")).alias("first")
+    )
+    return kept.select("first.partition", "first.offset", "first.event.*")
+
+
 def rejected_messages(messages: DataFrame) -> DataFrame:
     """Rejected messages with key and value copied and their first failing reason."""
     d = decoded_messages(messages).where(F.col("reason").isNotNull())

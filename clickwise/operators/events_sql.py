@@ -146,3 +146,19 @@ LEFT JOIN flagged f
  AND f.t >= e.m - 300000000 AND f.t <= e.m
 GROUP BY e."partition", e."offset", e.user_id, e.event_type, e.event_time, e.m, e.is_late
 """
+
+SESSION_FUNNEL = "WITH " + DECODED_CTE + r""",
+own AS (SELECT user_id, session_id, event_type, epoch_us(event_time) AS t FROM classified WHERE reason IS NULL AND session_id IS NOT NULL),
+begun AS (
+    SELECT user_id, session_id,
+        min(t) FILTER (WHERE event_type = 'view') AS v, min(t) FILTER (WHERE event_type = 'click') AS c,
+        min(t) FILTER (WHERE event_type = 'add_to_cart') AS a, min(t) FILTER (WHERE event_type = 'purchase') AS p
+    FROM own GROUP BY ALL
+)
+SELECT user_id, session_id,
+    CASE WHEN p IS NOT NULL THEN 'purchase' WHEN a IS NOT NULL THEN 'add_to_cart' WHEN c IS NOT NULL THEN 'click' WHEN v IS NOT NULL THEN 'view' END AS furthest_step,
+    min(t) FILTER (WHERE event_type = 'click' AND t >= v) - any_value(v) AS view_to_click_us,
+    min(t) FILTER (WHERE event_type = 'add_to_cart' AND t >= c) - any_value(c) AS click_to_add_to_cart_us,
+    min(t) FILTER (WHERE event_type = 'purchase' AND t >= a) - any_value(a) AS add_to_cart_to_purchase_us
+FROM begun JOIN own USING (user_id, session_id) GROUP BY user_id, session_id, v, c, a, p
+"""

@@ -65,11 +65,22 @@ def pair_ratings(
     rating is min(cap, sum of weights); last_event_time the latest weighted
     event; is_positive 1 if any weighted event is positive.
     """
+    return counted_pair_ratings(interactions, weights, positive_types, cap).drop("events")
+
+
+def counted_pair_ratings(
+    interactions: DataFrame,
+    weights: dict[str, float] | None = None,
+    positive_types=None,
+    cap: float = settings.RATING_CAP,
+) -> DataFrame:
+    """``pair_ratings`` with the number of weighted events behind each rating."""
     w = with_positive_flag(weighted_events(interactions, weights), positive_types)
     return w.groupBy("user_id", "item_id").agg(
         F.least(F.lit(float(cap)), F.sum("event_weight")).alias("rating"),
         F.max("event_time").alias("last_event_time"),
         F.max("is_positive").alias("is_positive"),
+        F.count(F.lit(1)).alias("events"),
     )
 
 

@@ -2,6 +2,8 @@
 operators, over views named after the stored tables (``interactions``,
 ``model_scores``, ``rating_splits``).  Shared steps are CTE text."""
 
+from clickwise.operators.events_sql import DECODED_CTE
+
 CLEAN_CTE = r"""
 clean AS (
     SELECT user_id, item_id, event_type, event_time FROM interactions
@@ -279,3 +281,45 @@ SELECT (SELECT rmse FROM err) AS rmse,
        count(*) AS evaluated_users
 FROM scored
 """
+
+DEDUPLICATED_RATINGS = "WITH " + DECODED_CTE + rf""",
+delivered AS (
+    SELECT c.*, row_number() OVER (
+        PARTITION BY c.event_id, CASE WHEN c.event_id IS NULL THEN (c."partition", c."offset") END
+        ORDER BY m."timestamp", c."partition", c."offset") AS delivery
+    FROM classified c JOIN event_messages m ON m."partition" = c."partition" AND m."offset" = c."offset"
+    WHERE reason IS NULL
+),
+weighed AS (
+    SELECT *, {_WEIGHT} AS weight, {_POSITIVE} AS positive
+    FROM delivered WHERE delivery = 1 AND item_id IS NOT NULL
+)
+SELECT user_id, item_id, least(5.0, sum(weight))::DOUBLE AS rating, max(event_time) AS last_event_time,
+       max(positive)::INTEGER AS is_positive, count(*) AS events
+FROM weighed WHERE weight > 0 GROUP BY user_id, item_id
+"""
+
+SIMILAR_ITEMS = "WITH " + PAIRS_CTE + r""",
+chosen AS (SELECT user_id, item_id FROM pairs WHERE is_positive = 1),
+users AS (SELECT item_id, count(*) AS n FROM chosen GROUP BY item_id),
+common AS (
+    SELECT a.item_id, b.item_id AS similar_item_id, count(*) AS common_users
+    FROM chosen a JOIN chosen b ON a.user_id = b.user_id AND a.item_id <> b.item_id GROUP BY ALL
+),
+rated AS (
+    SELECT c.*, common_users / (u.n + v.n - common_users)::DOUBLE AS similarity
+    FROM common c JOIN users u ON u.item_id = c.item_id JOIN users v ON v.item_id = c.similar_item_id
+)
+SELECT item_id, similar_item_id, rank::INTEGER AS rank, common_users, similarity
+FROM (SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY similarity DESC, similar_item_id) AS rank FROM rated) WHERE rank <= 5
+"""
+
+RECOMMENDATION_OUTCOMES = "WITH " + DECODED_CTE + ", " + PAIRS_CTE + r""",
+served AS (""" + UNSEEN_TOP_K_ALL_USERS.split(PAIRS_CTE)[1] + r""")
+SELECT s.user_id, s.item_id, s.rank, count(*) FILTER (WHERE event_type = 'view') AS views,
+       count(*) FILTER (WHERE event_type IN ('click', 'add_to_cart', 'purchase')) AS positive_events,
+       count(*) FILTER (WHERE event_type = 'purchase') AS purchases,
+       min(event_time) FILTER (WHERE event_type IN ('click', 'add_to_cart', 'purchase')) AS first_positive_time
+FROM served s LEFT JOIN accepted e ON e.user_id = s.user_id AND e.item_id = s.item_id AND e.event_time >= TIMESTAMPTZ '2024-03-04 00:00:00+00'
+GROUP BY ALL
+"""

@@ -54,3 +54,23 @@ def unseen_top_k(candidates: DataFrame, users: DataFrame | None, seen: DataFrame
     and removing ``seen`` pairs."""
     c = candidates if users is None else restrict_to_users(candidates, users)
     return top_k(exclude_seen_items(c, seen), k)
+
+
+def recommendation_outcomes(served: DataFrame, events: DataFrame, since: str, positive_types=settings.POSITIVE_TYPES) -> DataFrame:
+    """How each user acted on each recommended item from the instant ``since`` on.
+
+    One row per row of ``served``, also for users who never came back.  Events are
+    reduced to one row a user and item before they meet the recommendations.
+    """
+    positive = F.col("event_type").isin(*positive_types)
+    acted = (
+        events.where(F.col("event_time") >= F.lit(since).cast("timestamp")).where(F.col("item_id").isNotNull())
+        .groupBy("user_id", "item_id").agg(
+            F.count_if(F.col("event_type") == "view").alias("views"),
+            F.count_if(positive).alias("positive_events"),
+            F.count_if(F.col("event_type") == "purchase").alias("purchases"),
+            F.min(F.when(positive, F.col("event_time"))).alias("first_positive_time"),
+        )
+    )
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("views", "positive_events", "purchases")]
+    return served.join(acted, ["user_id", "item_id"], "left").select("user_id", "item_id", "rank", *counts, "first_positive_time")

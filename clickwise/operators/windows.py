@@ -8,11 +8,12 @@ very active user is spread over many reducers.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickwise import settings
 from clickwise.functions import events as ev
+from clickwise.session import materialize
 
 
 def sliding_event_counts(
@@ -54,6 +55,35 @@ def session_activity(events: DataFrame) -> DataFrame:
     )
 
 
+def session_funnel(events: DataFrame, steps: tuple[str, ...] = settings.FUNNEL_STEPS) -> DataFrame:
+    """One row per user and session: the furthest of ``steps`` reached, and the time
+    from the first event of each step to the next step's first event from then on.
+
+    Durations are in microseconds, null where either event is missing.  Events
+    without a session id are left out; other types only make the session count.
+    """
+    keys = ["user_id", "session_id"]
+
+    def is_step(i: int) -> Column:
+        return F.col("event_type") == F.lit(steps[i])
+
+    # Repeated deliveries go before the events are read twice.
+    known = F.when(F.col("event_type").isin(*steps), F.col("event_type")).alias("event_type")
+    own = materialize(
+        events.where(F.col("session_id").isNotNull()).select(*keys, known, F.unix_micros("event_time").alias("t")).distinct(), "session-steps"
+    )
+    begun = own.groupBy(*keys).agg(*[F.min(F.when(is_step(i), F.col("t"))).alias(f"first_{i}") for i in range(len(steps))])
+    followed = (
+        own.where(F.col("event_type").isin(*steps[1:])).join(begun, keys)
+        .groupBy(*keys).agg(*[F.min(F.when(is_step(i) & (F.col("t") >= F.col(f"first_{i - 1}")), F.col("t"))).alias(f"next_{i}") for i in range(1, len(steps))])
+    )
+    furthest = F.coalesce(*[F.when(F.col(f"first_{i}").isNotNull(), F.lit(steps[i])) for i in reversed(range(len(steps)))])
+    return begun.join(followed, keys, "left").select(
+        *keys, furthest.alias("furthest_step"),
+        *[(F.col(f"next_{i}") - F.col(f"first_{i - 1}")).alias(f"{steps[i - 1]}_to_{steps[i]}_us") for i in range(1, len(steps))],
+    )
+
+
 def feature_freshness(events: DataFrame, features: DataFrame) -> DataFrame:
     """Per user with an event: the newest event time, the end of the newest stored
     window and the lag between them in microseconds, null without a window.

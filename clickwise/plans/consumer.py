@@ -5,6 +5,10 @@ state from a saved consumer state, emit trailing counts for every accepted
 event, keep late events in their own table and, once stopped, save the new
 per-user state in the saved-state layout for the next run.
 
+Resumable consumer: the same per-user state without the counts for each event.  It
+is saved every so many messages as a new version, so that a run that was stopped
+anywhere goes on from the last save.
+
 Backfill: rebuild interactions, rejects and complete sliding-window features
 from stored messages in one batch job.  The decoded messages are written once
 and every output is derived from that written table, so the payloads are parsed
@@ -13,14 +17,19 @@ a single time however many outputs there are.
 
 from __future__ import annotations
 
+import threading
+import time
 from dataclasses import dataclass
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwise import settings
 from clickwise.operators import events as evops
+from clickwise.operators import trailing
 from clickwise.operators import windows as wn
+from clickwise.session import materialize
 from clickwise.streaming import capture
 from clickwise.streaming import trailing as strail
 
@@ -87,6 +96,112 @@ def run_trailing_consumer(
             state.write.mode("overwrite").parquet(paths.state)
 
 
+class ConsumerInterrupted(RuntimeError):
+    """The consumer was asked to stop, and its state is saved."""
+
+
+def saved_versions(spark: SparkSession, path: str) -> list[tuple[int, int]]:
+    """(batch, part) of every complete save under ``path``, oldest first."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/batch=*/part=*/_SUCCESS")
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    names = [str(f.getPath().getParent()).split("/")[-2:] for f in found]
+    return sorted((int(batch.removeprefix("batch=")), int(part.removeprefix("part="))) for batch, part in names)
+
+
+def read_version(spark: SparkSession, path: str, version: tuple[int, int]) -> DataFrame:
+    """The per-user state of one save."""
+    return spark.read.parquet("{}/batch={}/part={}".format(path, *version))
+
+
+def _parts(accepted: DataFrame, save_every: int) -> list:
+    """Conditions that cut events, in arrival order, into parts of at least
+    ``save_every`` messages, the last one excepted."""
+    block = F.floor(F.col("offset") / F.lit(save_every))
+    counts = accepted.groupBy("partition", block.alias("block")).count().orderBy("partition", "block").collect()
+    ends, held = [], 0
+    for r in counts:
+        held += r["count"]
+        if held >= save_every:
+            ends.append((r["partition"], (r["block"] + 1) * save_every))
+            held = 0
+    arrival = F.struct("partition", "offset")
+    limits = [F.struct(F.lit(p).cast("int").alias("partition"), F.lit(o).cast("bigint").alias("offset")) for p, o in ends]
+    if held or not ends:
+        limits.append(None)
+    return [
+        (arrival >= low if low is not None else F.lit(True)) & (arrival < high if high is not None else F.lit(True))
+        for low, high in zip([None, *limits], limits)
+    ]
+
+
+def _next_state(accepted: DataFrame, state: DataFrame, lateness_us: int) -> DataFrame:
+    """The state after more accepted events, with each user's last position."""
+    newest = accepted.groupBy(F.col("user_id").cast("bigint").alias("user_id")).agg(F.max(F.struct("partition", "offset")).alias("newest"))
+    before = state.select("user_id", "last_partition", "last_offset")
+    return (
+        trailing.user_state_snapshot(accepted, state, lateness_us=lateness_us)
+        .join(before, "user_id", "left").join(newest, "user_id", "left")
+        .withColumn("last_partition", F.coalesce("newest.partition", "last_partition"))
+        .withColumn("last_offset", F.coalesce("newest.offset", "last_offset")).drop("newest")
+    )
+
+
+def run_resumable_consumer(
+    messages: DataFrame,
+    first_state: DataFrame,
+    path: str,
+    checkpoint: str,
+    save_every: int = 1_000_000,
+    stop: threading.Event | None = None,
+    available_now: bool = True,
+    trigger_interval: str = settings.TRIGGER_INTERVAL,
+    lateness_us: int = settings.TRAILING_LATENESS_US,
+) -> DataFrame:
+    """Keep per-user state up to date from a message stream; returns the last save.
+
+    The state is saved under ``path`` after every micro-batch and within it after
+    every ``save_every`` accepted events.  A save is a folder of its own, named by
+    its micro-batch and part, and counts only once it is complete: state and position
+    can't get apart.  A restart with the same folders repeats the unfinished
+    micro-batch from its last save on.  ``first_state`` is used while there is none.
+
+    When ``stop`` is set or the wait is interrupted, the part in progress is finished
+    and saved, and ConsumerInterrupted or the interrupt is raised.
+    """
+    spark = messages.sparkSession
+    stop = stop or threading.Event()
+
+    def save(df: DataFrame, batch_id: int) -> None:
+        accepted = materialize(evops.accepted_events(df), "accepted")
+        for number, part in enumerate(_parts(accepted, save_every)):
+            done = saved_versions(spark, path)
+            if (batch_id, number) in done:
+                continue
+            if stop.is_set():
+                raise ConsumerInterrupted(f"stopped before part {number} of micro-batch {batch_id}")
+            state = read_version(spark, path, done[-1]) if done else first_state.select(
+                "*", F.lit(None).cast("int").alias("last_partition"), F.lit(None).cast("bigint").alias("last_offset")
+            )
+            _next_state(accepted.where(part), state, lateness_us).write.mode("overwrite").parquet(f"{path}/batch={batch_id}/part={number}")
+
+    w = messages.writeStream.foreachBatch(save).option("checkpointLocation", checkpoint)
+    query = (w.trigger(availableNow=True) if available_now else w.trigger(processingTime=trigger_interval)).start()
+    try:
+        query.awaitTermination()
+    except KeyboardInterrupt:
+        stop.set()
+        while query.isActive and query.status["isTriggerActive"]:
+            time.sleep(0.5)
+        query.stop()
+        raise
+    except StreamingQueryException as error:
+        if stop.is_set():
+            raise ConsumerInterrupted("stopped; the next run goes on from the last save") from error
+        raise
+    versions = saved_versions(spark, path)
+    return read_version(spark, path, versions[-1]) if versions else first_state
+
+
 @dataclass
 class BackfillPaths:
     decoded: str

@@ -28,6 +28,9 @@ COUNT_COLUMNS = {
 
 RATING_CAP = 5.0
 
+# Steps of a visit towards a purchase, in order.
+FUNNEL_STEPS = ("view", "click", "add_to_cart", "purchase")
+
 # Sliding windows: size and slide; the global watermark's lateness.
 WINDOW_SIZE = "5 minutes"
 WINDOW_SLIDE = "1 minute"

@@ -55,6 +55,10 @@ CASES = {
     "rating_rmse": ratings_sql.RATING_RMSE,
     "holdout_score_rmse": ratings_sql.HOLDOUT_SCORE_RMSE,
     "mean_rating_baseline_metrics": ratings_sql.MEAN_RATING_BASELINE_METRICS,
+    "session_funnel": events_sql.SESSION_FUNNEL,
+    "deduplicated_ratings": ratings_sql.DEDUPLICATED_RATINGS,
+    "similar_items": ratings_sql.SIMILAR_ITEMS,
+    "recommendation_outcomes": ratings_sql.RECOMMENDATION_OUTCOMES,
     "feature_backfill": events_sql.SLIDING_EVENT_COUNTS,
     "interaction_capture_stream": events_sql.INTERACTION_PROJECTION,
 }
