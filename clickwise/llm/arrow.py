@@ -10,6 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, with underscores in front until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def append_columns(
     df: DataFrame,
     source: str,
@@ -49,10 +57,11 @@ def append_columns(
 
 def slices(values: pa.Array, slice_bytes: int) -> Iterator[tuple[pa.Array, int, int]]:
     """(slice, begin, count) covering ``values``, each of about
-    ``slice_bytes`` unless a single value is larger."""
+    ``slice_bytes`` bytes, or elements of lists, unless a single value is larger."""
     import pyarrow.compute as pc
 
-    sizes = pc.fill_null(pc.binary_length(values), 0).to_pylist()
+    measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
+    sizes = pc.fill_null(measure(values), 0).to_pylist()
     begin = held = 0
     for i, size in enumerate(sizes):
         if i > begin and held + size > slice_bytes:

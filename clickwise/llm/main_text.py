@@ -16,7 +16,7 @@ from collections import defaultdict
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickwise.llm.arrow import append_columns
+from clickwise.llm.arrow import append_columns, unused
 from clickwise.llm.urls import url_parts
 
 # What runs on to the end of the page if nothing ends it.
@@ -36,11 +36,28 @@ OWN_ARTICLE = 0.25
 CONTAINERS = frozenset("body main article section div aside nav header footer form ul ol dl table td th blockquote figure details dialog menu".split())
 BREAKS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd tr tbody thead tfoot caption pre hr address figcaption summary legend fieldset option".split())
 UNWANTED = frozenset("nav aside footer form menu dialog".split())
-_UNWANTED_CLASS = re.compile(
-    r"(?:^|[\s_-])(?:nav|navbar|navigation|menu|sidebar|side|footer|foot|ad|ads|adv|advert|advertisement|banner|sponsor|sponsored|promo|cookie|cookies|consent|notice|popup|modal"
-    r"|comment|comments|disqus|reply|replies|share|social|related|breadcrumb|breadcrumbs|pagination|pager|newsletter|subscribe|login|search|widget|toolbar|masthead)(?:$|[\s_-])",
-    re.I,
+# Words of a class name that mark such an element.
+UNWANTED_WORDS = frozenset(
+    "nav navbar navigation menu sidebar side footer foot ad ads adv advert advertisement banner sponsor sponsored promo cookie cookies consent notice popup modal "
+    "comment comments disqus reply replies share social related breadcrumb breadcrumbs pagination pager newsletter subscribe login search widget toolbar masthead".split()
 )
+# First words of names that tell what an element has or lacks, not what it is.
+STATE_WORDS = frozenset("has have no not with without is hide show js".split())
+# Elements that end where the next block begins.
+PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 pre address summary legend caption".split())
+
+
+def _is_unwanted(names: str) -> bool:
+    """Whether one of the class names says that an element is no part of an article."""
+    for name in names.lower().split():
+        words = re.split(r"[_-]+", name)
+        if words[0] not in STATE_WORDS and not UNWANTED_WORDS.isdisjoint(words):
+            return True
+    return False
+
+
+def _names(attributes: str) -> str:
+    return " ".join(a or b or c for a, b, c in _CLASS.findall(attributes))
 
 
 def _without_silent(page: str) -> str:
@@ -67,18 +84,28 @@ def _without_silent(page: str) -> str:
 
 
 def _blocks(page: str | None) -> list[tuple[str, bool, str, int]]:
-    """(path, wanted, text, link characters) of the page's blocks in order."""
+    """(path, wanted, text, link characters) of the page's blocks in order.
+
+    A form, or an element with an unwanted class, is wanted all the same if it holds
+    the page's main element, or its first heading and most of its text.  So is a form
+    around the whole page, without which nothing would be left.
+    """
     source = _without_silent(page or "")
-    stack: list[tuple[str, str, bool]] = [("", "", True)]  # tag, path, wanted
-    out: list[tuple[str, bool, str, int]] = []
+    stack: list[tuple[str, str, tuple[int, ...]]] = [("", "", ())]  # tag, path, unwanted elements around
+    out: list[tuple[str, tuple[int, ...], str, int]] = []
     pieces: list[str] = []
-    linked = at = 0
-    in_link = False
+    soft: set[int] = set()  # unwanted elements that may turn out to hold the article
+    forms: set[int] = set()
+    forgiven: set[int] = set()
+    heading: set[int] = set()  # those around the first heading
+    linked = at = count = 0
+    in_link = headed = False
+    muted = ""  # the unwanted block element that is open
 
     def end_block() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(pieces)).split())
-        if text:
+        if text and not muted:
             out.append((stack[-1][1], stack[-1][2], text, linked))
         pieces.clear()
         linked = 0
@@ -97,21 +124,47 @@ def _blocks(page: str | None) -> list[tuple[str, bool, str, int]]:
             pieces.append(" ")
         elif tag in BREAKS:
             end_block()
+            if tag == muted or muted in PARAGRAPHS:
+                muted = ""
+            if not closing and not muted and _is_unwanted(_names(m[3])):
+                muted = tag
+            if tag == "h1" and not closing and not headed:
+                headed = True
+                heading.update(stack[-1][2])
         elif tag in CONTAINERS:
             end_block()
+            if closing or muted in PARAGRAPHS:
+                muted = ""
             if closing:
                 depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
                 if depth:
                     del stack[depth:]
                 continue
-            names = " ".join(a or b or c for a, b, c in _CLASS.findall(m[3]))
+            names = _names(m[3])
             general = ".".join(sorted({re.sub(r"[\d/]+", "", n).lower() for n in names.split()} - {""}))
             in_article = any(s[0] in ("article", "main") for s in stack)
-            wanted = stack[-1][2] and tag not in UNWANTED and (tag != "header" or in_article) and not (tag != "body" and _UNWANTED_CLASS.search(names))
-            stack.append((tag, f"{stack[-1][1]}/{tag}" + (f".{general}" if general else ""), bool(wanted)))
+            around = stack[-1][2]
+            if tag in UNWANTED or (tag == "header" and not in_article) or (tag not in ("body", "main") and _is_unwanted(names)):
+                count += 1
+                around = (*around, count)
+                if tag == "form" or tag not in UNWANTED and tag != "header":
+                    soft.add(count)
+                if tag == "form":
+                    forms.add(count)
+            if tag == "main":
+                forgiven.update(soft.intersection(around))
+            stack.append((tag, f"{stack[-1][1]}/{tag}" + (f".{general}" if general else ""), around))
     pieces.append(source[at:])
     end_block()
-    return out
+    sizes: dict[int, int] = defaultdict(int)
+    for _, around, text, _ in out:
+        for element in around:
+            sizes[element] += len(text)
+    total = sum(len(text) for _, _, text, _ in out)
+    forgiven.update(e for e in soft & heading if 2 * sizes[e] > total)
+    if all(set(around) - forgiven for _, around, _, _ in out):
+        forgiven |= forms
+    return [(path, not set(around) - forgiven, text, linked) for path, around, text, linked in out]
 
 
 def best_path(page: str | None) -> str | None:
@@ -158,19 +211,19 @@ def extract_main_text(pages: DataFrame, url: str = "url", source: str = "html")
     line feeds, with character references decoded and white space made single.
 
     Pages without a host form one group of their own.  A null or empty page, or
-    one without text, gives an empty text.  Columns named main_text and
-    main_path are replaced; repeated rows vote as often as they occur.
+    one without text, gives an empty text.  A column named main_text is replaced;
+    repeated rows vote as often as they occur.
     """
-    hosted = pages.drop("main_text", "main_path", "_host").withColumn("_host", url_parts(F.col(url))[0])
-    votes = append_columns(hosted.select("_host", source), source, "path string", lambda values: [[best_path(v) for v in values]])
-    counted = votes.where("path is not null").groupBy("_host", "path").count()
-    winners = counted.groupBy("_host").agg(F.max(F.struct("count", "path")).getField("path").alias("main_path"))
+    host, page, path = unused(pages, "host"), unused(pages, "page"), unused(pages, "path")
+    hosted = pages.withColumn(host, url_parts(F.col(url))[0])
+    votes = append_columns(hosted.select(host, source), source, f"{path} string", lambda values: [[best_path(v) for v in values]])
+    counted = votes.where(F.col(path).isNotNull()).groupBy(host, path).count()
+    winners = counted.groupBy(host).agg(F.max(F.struct("count", path)).getField(path).alias(path))
     # The path travels in front of the page, so that one column is enough.
-    page = F.concat(F.coalesce("main_path", F.lit("")), F.lit("\0"), F.coalesce(F.col(source), F.lit("")))
-    routed = hosted.join(winners, "_host", "left").withColumn("_page", page)
+    routed = hosted.join(winners, host, "left").withColumn(page, F.concat(F.coalesce(path, F.lit("")), F.lit("\0"), F.coalesce(F.col(source), F.lit(""))))
 
     def extract(values: list[str]) -> list[list]:
         parted = (v.partition("\0") for v in values)
-        return [[text_under(html_text, path or None) for path, _, html_text in parted]]
+        return [[text_under(html_text, root or None) for root, _, html_text in parted]]
 
-    return append_columns(routed, "_page", "main_text string", extract).drop("_page", "_host", "main_path")
+    return append_columns(routed, page, "main_text string", extract).drop(page, host, path)

@@ -12,6 +12,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickwise.llm.arrow import unused
+
 # White space that separates words: space, tab, line feed, vertical tab, form
 # feed and carriage return.
 SPACES = " \t\n\x0b\x0c\r"
@@ -38,48 +40,36 @@ THRESHOLDS = {
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 
-# A shingle's position takes the low bits of its sort key, its hash the rest.
-_POSITION_BITS = 25
-
 
 def _repeated_words(words: Column) -> Column:
     """How many words lie in a three-word window that the text holds twice.
 
-    Each window becomes one long: the high bits of its hash over its position.
-    Sorting these brings equal windows together, so the count takes n log n
-    steps.  Neighbours are compared by their whole hashes.
+    Sorting the windows by hash and position brings equal ones together, so the
+    count takes n log n steps.
     """
-    mask = (1 << _POSITION_BITS) - 1
     count = F.size(words) - 2
     windows = F.when(
         count > 1,
         F.transform(
             F.sequence(F.lit(0), count - 1),
-            lambda i: F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)),
+            lambda i: F.struct(F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)).alias("h"), i.alias("i")),
         ),
-    ).otherwise(F.array().cast("array<bigint>"))
+    ).otherwise(F.array().cast("array<struct<h:bigint,i:int>>"))
 
-    def whole(hashes: Column, key: Column) -> Column:
-        return F.get(hashes, key.bitwiseAND(F.lit(mask)).cast("int"))
+    def hits(s: Column) -> Column:
+        def same(window: Column, j: Column) -> Column:
+            return F.coalesce(window["h"] == F.get(s, j)["h"], F.lit(False))
 
-    def hits(hashes: Column) -> Column:
-        keys = F.sort_array(F.transform(hashes, lambda h, i: h.bitwiseAND(F.lit(~mask)).bitwiseOR(i.cast("bigint"))))
-        return _let(keys, lambda s: F.filter(s, lambda key, j: F.coalesce(
-            (whole(hashes, key) == whole(hashes, F.get(s, j - 1))) | (whole(hashes, key) == whole(hashes, F.get(s, j + 1))),
-            whole(hashes, key) == whole(hashes, F.get(s, j - 1)),
-            whole(hashes, key) == whole(hashes, F.get(s, j + 1)),
-            F.lit(False),
-        )))
+        return F.transform(F.filter(s, lambda w, j: same(w, j - 1) | same(w, j + 1)), lambda w: w["i"])
 
     def covered(positions: Column) -> Column:
         return F.aggregate(
-            F.transform(positions, lambda p, j: F.least(F.lit(3).cast("bigint"), F.coalesce(F.get(positions, j + 1) - p, F.lit(3).cast("bigint")))),
+            F.transform(positions, lambda p, j: F.least(F.lit(3), F.coalesce(F.get(positions, j + 1) - p, F.lit(3)))),
             F.lit(0).cast("bigint"),
             lambda total, n: total + n,
         )
 
-    positions = _let(windows, lambda hashes: F.sort_array(F.transform(hits(hashes), lambda key: key.bitwiseAND(F.lit(mask)))))
-    return _let(positions, covered)
+    return _let(F.sort_array(_let(F.sort_array(windows), hits)), covered)
 
 
 def _let(value: Column, body) -> Column:
@@ -109,26 +99,27 @@ def judge_quality(
     names are replaced; repeated rows are judged alike.
     """
     thresholds = THRESHOLDS if thresholds is None else thresholds
-    own = {"n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "ratios", "base_failed", "kept", "_words", "_lines", "_stops", "_upper"}
+    own = {"n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "ratios", "base_failed", "kept"}
+    split, lines, stops, upper = (unused(docs, f"_{name}") for name in ("words", "lines", "stops", "upper"))
     body = F.coalesce(F.col(text), F.lit(""))
     stop = F.array(*[F.lit(w) for w in sorted({w for words in STOP_WORDS.values() for w in words})])
     trimmed = F.btrim(body, F.lit(SPACES))
     kept = [c for c in docs.columns if c.lower() not in own]
     words = docs.select(
         *kept,
-        F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, r"[ \t\n\x0B\f\r]+")).alias("_words"),
-        F.filter(F.split(body, "\n"), lambda line: F.btrim(line, F.lit(SPACES)) != "").alias("_lines"),
+        F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, r"[ \t\n\x0B\f\r]+")).alias(split),
+        F.filter(F.split(body, "\n"), lambda line: F.btrim(line, F.lit(SPACES)) != "").alias(lines),
     )
     counted = words.select(
         *kept,
-        F.size("_words").cast("bigint").alias("n_words"),
+        F.size(split).cast("bigint").alias("n_words"),
         F.length(F.translate(body, SPACES, "")).cast("bigint").alias("word_chars"),
         (F.length(body) - F.length(F.translate(body, SYMBOLS, ""))).cast("bigint").alias("n_symbols"),
-        (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("bigint").alias("n_dup_lines"),
-        _repeated_words(F.col("_words")).alias("n_repeat_words"),
-        F.size("_lines").alias("_lines"),
-        F.size(F.filter("_words", lambda w: F.array_contains(stop, F.lower(w)))).alias("_stops"),
-        F.length(F.regexp_replace(body, r"\P{Lu}+", "")).alias("_upper"),
+        (F.size(lines) - F.size(F.array_distinct(lines))).cast("bigint").alias("n_dup_lines"),
+        _repeated_words(F.col(split)).alias("n_repeat_words"),
+        F.size(lines).alias(lines),
+        F.size(F.filter(split, lambda w: F.array_contains(stop, F.lower(w)))).alias(stops),
+        F.length(F.regexp_replace(body, r"\P{Lu}+", "")).alias(upper),
     )
     n = F.greatest(F.col("n_words"), F.lit(1))
     rated = counted.select(
@@ -136,10 +127,10 @@ def judge_quality(
         F.struct(
             (F.col("word_chars") / n).alias("mean_word_length"),
             (F.col("n_symbols") / n).alias("symbols_per_word"),
-            (F.col("_stops") / n).alias("stop_word_ratio"),
-            (F.col("n_dup_lines") / F.greatest(F.col("_lines"), F.lit(1))).alias("duplicate_line_ratio"),
+            (F.col(stops) / n).alias("stop_word_ratio"),
+            (F.col("n_dup_lines") / F.greatest(F.col(lines), F.lit(1))).alias("duplicate_line_ratio"),
             (F.col("n_repeat_words") / n).alias("repeated_word_ratio"),
-            (F.col("_upper") / F.greatest(F.col("word_chars"), F.lit(1))).alias("upper_case_ratio"),
+            (F.col(upper) / F.greatest(F.col("word_chars"), F.lit(1))).alias("upper_case_ratio"),
         ).alias("ratios"),
         ((F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))).alias("base_failed"),
     )
