@@ -18,14 +18,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickwise.llm.arrow import append_columns, slices
+from clickwise.session import materialize
 
 BUCKETS = 1 << 16
 #: Cost of a change of language, in units of log-probability.
 SWITCH_PENALTY = 12.0
 #: A language may claim a script that makes up this share of its letters.
 MIN_SCRIPT_SHARE = 0.001
-#: Most languages that one model holds; its tables go to every executor.
-MAX_LANGUAGES = 400
+#: Most cells of a model's table, which goes to every executor (400 languages with
+#: all buckets).  With more languages, neighbouring buckets share a cell.
+MAX_CELLS = 400 * BUCKETS
 
 # First code point of each range and its script; other letters are "other".
 SCRIPTS = (
@@ -40,12 +42,14 @@ SCRIPT_NAMES = ("other", *dict.fromkeys(name for _, _, name in SCRIPTS))
 
 @dataclass
 class LanguageModel:
-    """languages; log-probability of each trigram bucket [language, bucket];
-    which scripts a language uses [script, language]."""
+    """languages; log-probability of each cell of trigram buckets [language, cell];
+    which scripts a language uses [script, language]; the binary logarithm of the
+    number of buckets in a cell."""
 
     languages: list[str]
     weights: np.ndarray
     scripts: np.ndarray
+    shift: int = 0
 
 
 @lru_cache(maxsize=1)
@@ -93,8 +97,8 @@ def _words(texts: list[str | None]) -> _Words:
 
 def train_languages(docs: DataFrame, text: str = "text", lang: str = "lang") -> LanguageModel:
     """A model of every non-null ``lang`` value, counted over all rows of
-    ``docs`` with a text.  Only trigram and script counts reach the driver, at
-    most ``BUCKETS`` for each language."""
+    ``docs`` with a text.  Only trigram and script counts reach the driver, about
+    ``MAX_CELLS`` at most."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
@@ -115,16 +119,20 @@ def train_languages(docs: DataFrame, text: str = "text", lang: str = "lang") ->
 
     known = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text is not null and lang is not null")
     counts = known.mapInArrow(count, "lang string, feature int, n bigint").groupBy("lang", "feature").agg(F.sum("n").alias("n"))
-    languages = sorted(r.lang for r in counts.select("lang").distinct().limit(MAX_LANGUAGES + 1).collect())
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"more than {MAX_LANGUAGES} different values in {lang}")
-    table = np.zeros((len(languages), BUCKETS + len(SCRIPT_NAMES)))
-    found = counts.toArrow()
+    counts = materialize(counts, "language-counts")
+    languages = sorted(r.lang for r in counts.select("lang").distinct().collect())
+    shift = 0
+    while len(languages) * (BUCKETS >> shift) > MAX_CELLS and BUCKETS >> shift > 1:
+        shift += 1
+    cells = BUCKETS >> shift
+    table = np.zeros((len(languages), cells + len(SCRIPT_NAMES)))
+    cell = F.when(F.col("feature") < BUCKETS, F.shiftright("feature", shift)).otherwise(F.col("feature") - BUCKETS + cells)
+    found = counts.groupBy("lang", cell.alias("cell")).agg(F.sum("n").alias("n")).toArrow()
     rows = np.searchsorted(languages, found["lang"].to_numpy()) if languages else np.zeros(0, int)
-    table[rows, found["feature"].to_numpy()] = found["n"].to_numpy()
-    trigrams, scripts = table[:, :BUCKETS] + 0.5, table[:, BUCKETS:]
+    table[rows, found["cell"].to_numpy()] = found["n"].to_numpy()
+    trigrams, scripts = table[:, :cells] + 0.5, table[:, cells:]
     weights = np.log(trigrams / trigrams.sum(1, keepdims=True)).astype(np.float32)
-    return LanguageModel(languages, weights, (scripts >= MIN_SCRIPT_SHARE * scripts.sum(1, keepdims=True)).T & (scripts.T > 0))
+    return LanguageModel(languages, weights, (scripts >= MIN_SCRIPT_SHARE * scripts.sum(1, keepdims=True)).T & (scripts.T > 0), shift)
 
 
 def _viterbi(scores: np.ndarray, first: np.ndarray, counts: np.ndarray, penalty: float) -> np.ndarray:
@@ -158,7 +166,8 @@ def _label(texts: list[str | None], model: LanguageModel, penalty: float) -> lis
     n, states = len(texts), len(model.languages)
     if not len(words.first) or not states:
         return [["und"] * n, [0.0] * n, [[] for _ in range(n)], [0.0] * n]
-    scores = np.stack([np.add.reduceat(w[words.bucket], words.first) for w in model.weights], 1)
+    cell = words.bucket >> model.shift
+    scores = np.stack([np.add.reduceat(w[cell], words.first) for w in model.weights], 1)
     allowed = model.scripts[words.script]
     scores[~allowed & allowed.any(1, keepdims=True)] -= 1e4
     scores[~allowed.any(1)] = 0

@@ -5,12 +5,14 @@ that away for a known universe of keys: its first level encodes the listed
 keys, the second those keys of the universe that the first wrongly accepts, the
 third the listed keys that the second accepts, and so on until nothing is left.
 Every key of the universe is then answered exactly from a few small bit
-arrays, so judging URLs needs no join.
+arrays, so judging URLs needs no join.  Long lists are dealt to several cascades by
+hash, each small enough for every executor, which are read one after the other.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,12 +20,15 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickwise.llm.arrow import append_columns
+from clickwise.llm.arrow import append_columns, unused
 from clickwise.session import materialize
 
 HASHES = 7
-BITS_PER_KEY = 10
-#: Largest filter, in bits, that is sent to every executor (8 MB).
+#: Bits for each key of a level; about one in ten million other keys is wrongly
+#: accepted, so that the next level is small for any universe.
+BITS_PER_KEY = 64
+MIN_FILTER_BITS = 1 << 12
+#: Size, in bits, that a cascade's first filter is meant to stay within (8 MB).
 MAX_FILTER_BITS = 1 << 26
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -53,11 +58,8 @@ def _holds(bits: np.ndarray, key: str, depth: int) -> bool:
 
 
 def _encode(keys: DataFrame, depth: int, count: int) -> np.ndarray:
-    """The bit array of one level.  Only its words come to the driver; their
-    number is bounded by ``MAX_FILTER_BITS``."""
-    words = max(1, math.ceil(count * BITS_PER_KEY / 64))
-    if words * 64 > MAX_FILTER_BITS:
-        raise ValueError(f"{count} keys need a filter of {words * 64} bits; at most {MAX_FILTER_BITS} are sent to executors")
+    """The bit array of one level.  Only its words come to the driver."""
+    words = math.ceil(max(MIN_FILTER_BITS, count * BITS_PER_KEY) / 64)
     # Spark's xxhash64 of a string is XXH64 with seed 42, as in _holds.
     h = F.xxhash64(F.concat(F.lit(f"{depth}\n"), "key"))
     low, high = h.bitwiseAND(F.lit(0xFFFFFFFF)), F.shiftrightunsigned(h, 32).bitwiseOR(F.lit(1))
@@ -141,22 +143,39 @@ def judge_urls(
     spark: SparkSession = pages.sparkSession
     host, path = url_parts(F.col(url))
     lengths = sorted({len(p) for _, p, _ in rules})
-    plain = pages.drop("host", "path", "rule", "verdict", "_keys") if url not in ("host", "path", "rule", "verdict") else pages
+    plain = pages.drop("host", "path", "rule", "verdict") if url not in ("host", "path", "rule", "verdict") else pages
     parsed = plain.withColumns({"host": host, "path": path})
     if not rules:
         return parsed.withColumns({"rule": F.lit(None).cast("string"), "verdict": F.lit(default)})
-    universe = parsed.select(F.explode(rule_keys(F.col("host"), F.col("path"), lengths)).alias("key"))
     table = spark.createDataFrame([(h + p, v) for h, p, v in rules], "key string, verdict string")
-    known = build_cascade(table, universe)
-    blocked = build_cascade(table.where("verdict = 'block'"), table)
-
-    def decide(values: list) -> list[list]:
-        found, verdicts = [], []
-        for keys in values:
-            rule = next((k for k in sorted(keys.split("\n"), key=len, reverse=True) if k and k in known), None)
-            found.append(rule)
-            verdicts.append(default if rule is None else "block" if rule in blocked else "allow")
-        return [found, verdicts]
-
-    keyed = parsed.withColumn("_keys", F.array_join(rule_keys(F.col("host"), F.col("path"), lengths), "\n"))
-    return append_columns(keyed, "_keys", "rule string, verdict string", decide).drop("_keys")
+    parts = math.ceil(len(rules) * BITS_PER_KEY / MAX_FILTER_BITS)
+    keys = unused(parsed, "keys")
+    judged = parsed.withColumn(keys, rule_keys(F.col("host"), F.col("path"), lengths))
+    found = [unused(parsed, f"found_{part}") for part in range(parts)]
+    for part, name in enumerate(found):
+
+        def mine(key: str, part: int = part) -> Column:
+            return F.pmod(F.xxhash64(F.concat(F.lit("part\n"), key)), F.lit(parts)) == part
+
+        own = table.where(mine("key"))
+        known = build_cascade(own, judged.select(F.explode(keys).alias("key")).where(mine("key")))
+        blocked = build_cascade(own.where("verdict = 'block'"), own)
+        judged = append_columns(judged, keys, f"{name} struct<size:int,host:int,rule:string,verdict:string>", _longest_rule(known, blocked, part, parts))
+        if parts > 1:
+            judged = materialize(judged, "judged-urls")
+    best = F.array_max(F.array(*found)) if parts > 1 else F.col(found[0])
+    return judged.withColumns({"rule": best["rule"], "verdict": F.coalesce(best["verdict"], F.lit(default))}).drop(keys, *found)
+
+
+def _longest_rule(known: BloomCascade, blocked: BloomCascade, part: int, parts: int) -> Callable[[list], list[list]]:
+    """For lists of keys, the longest that is a rule of this part, with its verdict."""
+
+    def is_rule(key: str) -> bool:
+        h = xxhash.xxh64_intdigest(f"part\n{key}", 42)
+        return (h - (h >> 63 << 64)) % parts == part and key in known
+
+    def decide(values: list[list[str]]) -> list[list]:
+        rules = [next((k for k in sorted(keys, key=len, reverse=True) if is_rule(k)), None) for keys in values]
+        return [[r and {"size": len(r), "host": r.find("/"), "rule": r, "verdict": "block" if r in blocked else "allow"} for r in rules]]
+
+    return decide
