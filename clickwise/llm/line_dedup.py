@@ -1,11 +1,13 @@
 """Removal of repeated and nearly repeated lines, in built-in functions only.
 
-A line goes when an equal line, or one within ``max_edits`` edits, comes earlier
-in the corpus.  Near lines are found by a segment-partition join: of a line cut
+A line goes when an equal line, or one within a few edits, comes earlier in the
+corpus.  Longer lines may differ in more edits, up to ``max_edits``, but never in a
+digit: another date or price is another fact.  Near lines are found by a segment-partition join: of a line cut
 into ``max_edits`` + 1 segments, a line that near must hold at least one
 unchanged.  Segments are indexed by number and line length, and each line
 probes the substrings that could be a segment of a line of its length or
-shorter.  A banded bit-parallel edit distance then verifies the candidates.
+shorter.  Pairs whose letter pairs differ too much are ruled out, and a banded
+bit-parallel edit distance then verifies the rest, each pair once.
 
 Lines travel as hashes.  Texts are only shuffled for candidates and for the
 final rewrite.
@@ -23,6 +25,8 @@ from clickwise.session import materialize
 MAX_EDITS = 2
 #: Shorter lines go only when they are equal: few edits make any of them another.
 MIN_CHARS = 3 * (MAX_EDITS + 1)
+#: Code points a line must have for each edit.
+CHARS_PER_EDIT = MIN_CHARS
 #: Most segment keys that are sent to every executor; more are joined by shuffle.
 MAX_SHARED_KEYS = 1_000_000
 
@@ -37,15 +41,15 @@ def _with_segment_keys(lines: DataFrame, max_edits: int) -> DataFrame:
     keys small enough for the JVM to compile.
     """
     parts, keys = max_edits + 1, []
-    lines = lines.withColumn("_chars", F.length("line"))
+    lines = lines.withColumn("_chars", F.length("line")).withColumn("_digits", F.xxhash64(F.regexp_replace("line", "[^0-9]+", "")))
     lines = lines.withColumns({f"_size{shorter}": F.floor((F.col("_chars") - shorter) / parts).cast("int") for shorter in range(parts)})
     for shorter in range(parts):
         size = F.col(f"_size{shorter}")
         for i in range(parts):
             for shift in range(max(-i, shorter - (max_edits - i)), min(i, shorter + max_edits - i) + 1):
-                key = F.xxhash64(F.col("_chars") - shorter, F.lit(i), F.substring("line", size * i + (1 + shift), size))
+                key = F.xxhash64("_digits", F.col("_chars") - shorter, F.lit(i), F.substring("line", size * i + (1 + shift), size))
                 keys.append(F.struct(key.alias("key"), F.lit(shorter == 0 and shift == 0).alias("index")))
-    return lines.withColumn("k", F.explode(F.array(*keys))).drop("_chars", *[f"_size{shorter}" for shorter in range(parts)])
+    return lines.withColumn("k", F.explode(F.array(*keys))).drop("_chars", "_digits", *[f"_size{shorter}" for shorter in range(parts)])
 
 
 def within_edits(a: Column, b: Column, max_edits: int) -> Column:
@@ -83,6 +87,14 @@ def within_edits(a: Column, b: Column, max_edits: int) -> Column:
     return F.when(near_length, F.exists(F.array(F.split(b, "")), close)).otherwise(False)
 
 
+def letter_pairs(line: Column) -> Column:
+    """For each of 64 buckets, whether the line holds an odd number of letter pairs
+    that fall in it.  An edit changes four bits at most."""
+    chars = F.split(line, "")
+    pairs = F.transform(chars, lambda c, i: F.pmod(F.xxhash64(c, F.get(chars, i + 1)), F.lit(64)).cast("int"))
+    return F.aggregate(pairs, F.lit(0).cast("bigint"), lambda bits, at: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), at)))
+
+
 def _lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     """doc_id, place and hashes of the lines that aren't blank; the two hashes
     together identify a line."""
@@ -91,8 +103,9 @@ def _lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
 
 
 def near_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
-    """(h, g) hashes of the lines that have a different line within
-    ``max_edits`` edits before them, both of ``min_chars`` code points or more."""
+    """(h, g) hashes of the lines that have a different line with the same digits
+    before them, both of ``min_chars`` code points or more, and no further apart than
+    ``max_edits`` and an edit for every ``CHARS_PER_EDIT`` code points of the shorter."""
     lines = _lines(docs, doc_id, text).where(F.length("line") >= min_chars)
     keyed = _with_segment_keys(lines, max_edits)
     # Keys under which two different lines meet.  This is a sum over all lines,
@@ -108,12 +121,25 @@ def near_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", max_
         .groupBy("key", "index", "h", "g", "line").agg(F.min(F.struct("doc_id", "place")).alias("first")),
         "line-candidates",
     )
-    a = candidates.where("index").select("key", F.col("line").alias("a"), F.col("first").alias("first_a"), F.col("h").alias("ha"), F.col("g").alias("ga"))
-    b = candidates.select("key", F.col("line").alias("b"), F.col("first").alias("first_b"), F.col("h").alias("hb"), F.col("g").alias("gb"))
-    # Equally long lines meet in both directions; one is enough.
-    near = a.join(b, "key").where("length(a) < length(b) or a < b").where(within_edits(F.col("a"), F.col("b"), max_edits))
-    a_later = F.col("first_a") > F.col("first_b")
-    return near.select(F.when(a_later, F.col("ha")).otherwise(F.col("hb")).alias("h"), F.when(a_later, F.col("ga")).otherwise(F.col("gb")).alias("g")).distinct()
+    candidates = candidates.withColumn("pairs", letter_pairs(F.col("line")))
+    a, b = (
+        df.select("key", F.struct("line", "first", "h", "g").alias(side), F.col("pairs").alias(f"pairs_{side}"))
+        for df, side in ((candidates.where("index"), "a"), (candidates, "b"))
+    )
+    # Equally long lines meet in both directions, and similar ones under several
+    # keys; once is enough.
+    likely = (
+        a.join(b, "key").where("length(a.line) < length(b.line) or length(a.line) = length(b.line) and a.line < b.line")
+        .where(F.bit_count(F.col("pairs_a").bitwiseXOR(F.col("pairs_b"))) <= 4 * max_edits)
+        .groupBy("a.h", "a.g", F.col("b.h").alias("hb"), F.col("b.g").alias("gb")).agg(F.first("a").alias("a"), F.first("b").alias("b"))
+    )
+    shorter, near = F.length("a.line"), F.lit(False)
+    for edits in range(1, max_edits + 1):
+        # Each number of edits is tried only for lines that may have no more.
+        most = shorter < (edits + 1) * CHARS_PER_EDIT if edits < max_edits else F.lit(True)
+        near = near | (most & (shorter >= edits * CHARS_PER_EDIT if edits > 1 else F.lit(True)) & within_edits(F.col("a.line"), F.col("b.line"), edits))
+    later = F.when(F.col("a.first") > F.col("b.first"), F.col("a")).otherwise(F.col("b"))
+    return likely.where(near).select(later.alias("later")).select("later.h", "later.g").distinct()
 
 
 def deduplicate_lines(
@@ -126,8 +152,8 @@ def deduplicate_lines(
     """``docs`` without lines that come earlier in the same or nearly the same
     form, with the number removed in n_removed_lines (long).
 
-    Earlier means a smaller doc_id, or the same document further up.  Lines
-    under ``min_chars`` code points, which must be at least three times
+    Earlier means a smaller doc_id, or the same document further up.  Nearly the
+    same is explained at ``near_lines``.  Lines under ``min_chars`` code points, which must be at least three times
     ``max_edits`` + 1, go only when an equal line came earlier.  Blank lines
     always stay.  A null text stays null.  Documents may end
     up empty.  Rows that share a doc_id count as one place, so copies of a row
