@@ -33,6 +33,8 @@ MIN_LITERALS = 4
 MIN_COVERAGE = 0.5
 #: Template words in a row that are a leak when quoted verbatim, however long the item.
 MIN_QUOTE = 3 * WINDOW_WORDS
+#: Shorter items are found only where they make up a whole line.
+MIN_WORDS_WITHIN = 3
 #: Most benchmark windows whose hashes are sent to every executor (32 MB).
 MAX_SHARED_WINDOWS = 4_000_000
 
@@ -142,7 +144,7 @@ def _usable(template: _Template, size: int) -> np.ndarray:
     return filled[size:] - filled[:-size] <= size - MIN_LITERALS
 
 
-def _cut(texts: DataFrame, key: str, text: str, windows: Callable[[list[str], _Coder], Iterator[tuple]], schema: str) -> DataFrame:
+def _cut(texts: DataFrame, key: str, text: str, windows: Callable[[str, list[str], _Coder], Iterator[tuple]], schema: str) -> DataFrame:
     """(key, *``schema``) with a row for each tuple that ``windows`` gives for a text."""
     fields = StructType.fromDDL(schema)
     names = ["key", *fields.names]
@@ -154,7 +156,7 @@ def _cut(texts: DataFrame, key: str, text: str, windows: Callable[[list[str], _C
         types, coder = [f.type for f in to_arrow_schema(fields)], _Coder()
         for batch in batches:
             for part, begin, n in slices(batch.column(1), 4 << 20):
-                rows = [(begin + i, *row) for i, value in enumerate(part.to_pylist()) if (words := (value or "").split()) for row in windows(words, coder)]
+                rows = [(begin + i, *row) for i, value in enumerate(part.to_pylist()) if (words := (value or "").split()) for row in windows(value, words, coder)]
                 owners, *columns = zip(*rows) if rows else [()] * len(names)
                 yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(owners, pa.int64())), *map(pa.array, columns, types)], names=names)
 
@@ -173,7 +175,7 @@ def item_windows(benchmark: DataFrame, key: str, text: str) -> DataFrame:
     the window's length then, negative for own words, and otherwise 0.
     """
 
-    def windows(words: list[str], coder: _Coder) -> Iterator[tuple]:
+    def windows(value: str, words: list[str], coder: _Coder) -> Iterator[tuple]:
         template, size = _template(words, coder), WINDOW_WORDS
         n = len(template.tokens)
         good = np.flatnonzero(_usable(template, size)) if n >= size else np.zeros(0, int)
@@ -197,19 +199,31 @@ def document_windows(docs: DataFrame, key: str, text: str, whole: list[int], onl
     is in it."""
     shared = docs.sparkSession.sparkContext.broadcast(only)
 
+    short = {-length for length in whole if -MIN_WORDS_WITHIN < length < 0}
+
     def listed(h: np.ndarray) -> np.ndarray:
         wanted = shared.value
         if wanted is None:
             return np.ones(len(h), bool)
         return wanted[np.minimum(np.searchsorted(wanted, h), len(wanted) - 1)] == h if len(wanted) else np.zeros(len(h), bool)
 
-    def windows(words: list[str], coder: _Coder) -> Iterator[tuple]:
+    def windows(value: str, words: list[str], coder: _Coder) -> Iterator[tuple]:
         template, size = _template(words, coder), WINDOW_WORDS
         if len(template.tokens) >= size:
             h = _hashes(template.tokens, size)
             for p in np.flatnonzero(_usable(template, size) & listed(h)):
                 yield int(p), _signed(h[p]), template.values(words, p, size)
+        at = 0
+        for line in value.split("\n") if short else ():
+            own = line.split()
+            if len(own) in short:
+                h = _whole_hashes(template, own, len(own), True)
+                if listed(h)[0]:
+                    yield at, _signed(h[0]), []
+            at += len(own)
         for length in whole:
+            if -length in short:
+                continue
             h = _whole_hashes(template, words, abs(length), length < 0)
             for p in np.flatnonzero(listed(h)):
                 yield int(p), _signed(h[p]), template.values(words, p, length) if length > 0 else []
@@ -296,9 +310,10 @@ def find_contamination(
     with consistent placeholders.  It is ``min_coverage`` or more, or less where
     the document quotes ``MIN_QUOTE`` words in a row.  verbatim tells whether every
     placeholder has the item's own value.  Items too short or too full of
-    placeholders for a window are found as a whole, even those of a single word.
-    Null and empty texts match nothing; repeated rows count once; other columns
-    are ignored.
+    placeholders for a window are found as a whole; those under ``MIN_WORDS_WITHIN``
+    words, such as a name or "yes", only where they fill a line of their own.  Null
+    and empty texts match nothing, nor do documents with a null id; repeated rows
+    count once; other columns are ignored.
     """
     items = materialize(item_windows(benchmark, item_id, item_text).withColumnRenamed("key", "item_id").distinct(), "benchmark-windows")
     known = items.select("hash").distinct()
