@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from clickwise.llm import repeats, simhash
+from clickwise.llm import language, repeats, simhash, urls
 from clickwise.llm.contamination import find_contamination
 from clickwise.llm.language import label_languages, train_languages
 from clickwise.llm.line_dedup import deduplicate_lines, within_edits
@@ -107,6 +107,26 @@ def test_addresses_with_very_long_parts():
     assert strict_spans(f"1.2.3.{zeros}") == [(0, 5006, 1)] and strict_spans(f"1.2.3.{'9' * 5000}") == []
 
 
+def test_lookalikes_are_no_personal_data(spark):
+    # Made-up contact lines and numbers.
+    rng = random.Random(4)
+    rows = [(f"mail ann{i}.lee@mail{i % 9}.example.org or call +1 {rng.randint(200, 999)} 555 {rng.randint(1000, 9999)} host 10.1.{i % 250}.7",) for i in range(400)]
+    model = train_detector(spark.createDataFrame(rows, "text string"))
+    for text in ("1200 1300 1400", "in 2019 2020 2021", "we met (at) home. Then", "met (at) home.Then", "00:1a:2b:3c:4d:5e:6f:70"):
+        assert find_spans(text, model) == [], text
+    assert [s[2] for s in find_spans("call (030) 555-0123 or write to ann [at] mail [dot] org", model)] == ["phone", "email"]
+
+
+def test_rows_for_training_are_bounded(spark, monkeypatch):
+    from clickwise.llm import personal_data
+
+    rows = [(f"a{i}@example.org",) for i in range(3000)]
+    sizes = []
+    monkeypatch.setattr(personal_data, "fit_trees", lambda features, labels: sizes.append(len(labels)))
+    train_detector(spark.createDataFrame(rows, "text string").repartition(9), max_rows=500)
+    assert 350 < sizes[0] <= 500
+
+
 def test_trees_learn_a_rule_and_calibrate():
     rng = np.random.default_rng(0)
     rows = np.c_[np.ones(4000), np.zeros((4000, 3)), rng.random((4000, 3))]
@@ -149,6 +169,27 @@ def test_main_text_keeps_all_parts_of_an_article():
         assert text_under(page, best_path(page)).split("\n") == want
 
 
+def test_main_text_survives_unlucky_names():
+    # Made-up pages.
+    long = "long text " * 30
+    for page, want in (
+        (f"<body class=has-sidebar><article class='post has-sidebar no-comments'><h1>T</h1><p>{long}</article><div class=sidebar>x</div>", ["T", long.strip()]),
+        (f"<body><form action=/><nav>menu</nav><div class=content><p>{long}</div></form><footer>f</footer>", [long.strip()]),
+        (f"<body><form><input><div class=widget-page><h1>T</h1><p>{long}<div class=comments>no</div></div></form><p>end", ["T", long.strip()]),
+        (f"<article><p class=advert>buy<p>{long}<p class='cookie-notice'>ok?</p><ul><li class=ad>buy<li>one</ul><h2 class=related>more</h2>end</article>", [long.strip(), "one", "end"]),
+        ("<body><nav>menu</nav><footer>f</footer>", [""]),
+    ):
+        assert text_under(page, best_path(page)).split("\n") == want
+
+
+def test_columns_with_clashing_names_stay(spark):
+    pages = spark.createDataFrame([("http://h.org", "<p>x", 1, 2, 3)], "url string, html string, host int, page int, main_path int")
+    (row,) = extract_main_text(pages).collect()
+    assert (row.host, row.page, row.main_path, row.main_text) == (1, 2, 3, "x")
+    (row,) = judge_quality(spark.createDataFrame([("a b", 1, 2)], "text string, _words int, _lines int")).collect()
+    assert (row["_words"], row["_lines"], row.n_words) == (1, 2, 2)
+
+
 def test_unclosed_elements_keep_the_text_behind_them():
     # Made-up pages.
     for page, want in (
@@ -198,7 +239,7 @@ def test_quality_counts_match_brute_force(spark, odd):
         often = Counter(windows)
         repeated = {i + k for i, w in enumerate(windows) if often[w] > 1 for k in range(3)}
         lines = [x for x in t.split("\n") if x.strip(" \t\n\x0b\x0c\r")]
-        assert (r.n_words, r.word_chars, r.n_dup_lines, r.n_repeat_words) == (len(words), sum(map(len, words)), len(lines) - len(set(lines)), len(repeated))
+        assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", t)), len(lines) - len(set(lines)), len(repeated))
         assert r.base_failed == (len(words) < 50 or 100 * len(repeated) > 50 * len(words)) and not (r.kept and r.base_failed)
     assert judge_quality(_empty(odd)).count() == 0
 
@@ -279,13 +320,17 @@ def test_line_dedup_matches_brute_force(spark, odd):
             line = line[:i] + rng.choice(["", "q", line[i] + "z"]) + line[i + 1 :]
         return line
 
-    short = ["short", "shirt", "", " \t", "今日は雨です。", "今日は雪です。", "twelve chars", "twelve chart"]
+    def alike(a, b):
+        shorter = min(len(a), len(b))
+        return shorter >= 9 and re.sub("[^0-9]", "", a) == re.sub("[^0-9]", "", b) and _edits(a, b) <= min(2, shorter // 9)
+
+    short = ["on 2023-01-05", "on 2023-02-06", "Price: 100 EUR", "Price: 250 EUR", "Prices: 100 EUR", "short", "shirt", "", " \t", "今日は雨です。", "今日は雪です。", "twelve chars", "twelve chart"]
     rows = [(i, "\n".join([*(changed(rng.choice(lines)) for _ in range(3)), *rng.sample(short, 3)])) for i in range(40)]
     earlier, want = [], {}
     for i, text in rows:
         kept = []
         for line in text.split("\n"):
-            if not line.strip() or not any(line == e or min(len(line), len(e)) >= 9 and _edits(line, e) <= 2 for e in earlier):
+            if not line.strip() or not any(line == e or alike(line, e) for e in earlier):
                 kept.append(line)
             earlier.append(line)
         want[i] = "\n".join(kept)
@@ -294,6 +339,16 @@ def test_line_dedup_matches_brute_force(spark, odd):
     assert deduplicate_lines(odd).count() == odd.count() and deduplicate_lines(_empty(odd)).count() == 0
 
 
+def test_lines_with_a_common_opening(spark):
+    rng = random.Random(3)
+    # Made-up lines; few are near another one.
+    lines = ["The committee met again and decided to " + "".join(rng.choice("abcdefgh ") for _ in range(25)) for _ in range(3000)]
+    lines += [line[:-3] + "xyz"[:2] + line[-1] for line in lines[:20]]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id int, text string")
+    found = {r.doc_id for r in deduplicate_lines(docs).where("n_removed_lines > 0").collect()}
+    assert found == set(range(3000, 3020))
+
+
 def test_contamination_finds_new_parameters(spark, odd):
     # A made-up question and variants of it.
     item = "A train leaves Boston at 40 mph and another train leaves Denver at 60 mph so when do the two of them meet on the way from Boston"
@@ -333,21 +388,44 @@ def test_contamination_finds_items_without_a_window(spark):
     assert {(r.doc_id, r.item_id, r.coverage, r.verbatim) for r in found.collect()} == {(1, 1, 1.0, True), (3, 2, 1.0, True), (4, 3, 1.0, False), (5, 4, 1.0, True)}
 
 
+def test_very_short_items_are_found_as_whole_lines(spark):
+    # Made-up items and texts.
+    texts = {1: "We went to Paris in May.", 2: "Paris", 3: "The answer:\n paris. \nand more", 4: "Yes Paris", 5: "yes, it is"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id int, text string")
+    items = spark.createDataFrame([(1, "Paris"), (2, "Yes"), (3, "the")], "item_id int, text string")
+    assert {(r.doc_id, r.item_id) for r in find_contamination(docs, items).collect()} == {(2, 1), (3, 1)}
+
+
+@pytest.mark.parametrize("limit", [1 << 26, 200])
+def test_many_rules_take_several_cascades(spark, monkeypatch, limit):
+    monkeypatch.setattr(urls, "MAX_FILTER_BITS", limit)
+    rules = [(f"h{i}.org", path, "block" if i % 3 else "allow") for i in range(12) for path in ("/", "/a/")] + [("org", "/", "allow")]
+    wanted = {(i, path): (f"h{i}.org{path}" if i < 12 else "org/") for i in range(15) for path in ("/", "/a/")}
+    pages = spark.createDataFrame([(i, path, f"http://x.h{i}.org{path}z") for i, path in wanted], "i int, p string, url string")
+    rows = judge_urls(pages, rules).collect()
+    assert {(r.i, r.p): r.rule for r in rows} == {(i, p): rule if i < 12 and p == "/a/" else rule for (i, p), rule in wanted.items()}
+    assert all(r.verdict == ("block" if r.i < 12 and r.i % 3 else "allow") for r in rows)
+
+
 def test_url_rules(spark):
     urls = {
         1: "http://A.Example.org/es/x?q#f", 2: "https://example.org/en/12", 3: "http://example.org/en/2", 4: "http://org", 5: None, 6: "no scheme",
         7: "http://b.com/fr/1", 8: "http://notexample.org/es/", 9: "http://x.net?u=http://example.org/es/",
+        10: "http://a\nexample.org/es/",
     }
     pages = spark.createDataFrame([(*u, "old") for u in urls.items()], "page_id int, url string, host string")
     rules = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"), ("com", "/fr/", "allow")]
     got = {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in judge_urls(pages, rules, default="none").collect()}
     assert got[1] == ("a.example.org", "/es/x", "example.org/es/", "block") and got[2][2:] == ("example.org/en/1", "block")
     assert got[3][2:] == got[8][2:] == ("org/", "allow") and got[7][2:] == ("com/fr/", "allow")
+    assert got[10][2:] == ("org/", "allow")
     assert got[4] == ("org", "", None, "none") and got[5] == got[6] == ("", "", None, "none") and got[9] == ("x.net", "", None, "none")
     assert judge_urls(_empty(pages), rules).count() == 0
 
 
-def test_cascade_is_exact_over_its_universe(spark):
+def test_cascade_is_exact_over_its_universe(spark, monkeypatch):
+    monkeypatch.setattr(urls, "BITS_PER_KEY", 8)
+    monkeypatch.setattr(urls, "MIN_FILTER_BITS", 64)
     universe = spark.range(3000).select(F.col("id").cast("string").alias("key"))
     cascade = build_cascade(universe.where("cast(key as int) % 7 = 0"), universe)
     assert len(cascade.levels) > 1 and all((str(i) in cascade) == (i % 7 == 0) for i in range(3000))
@@ -373,6 +451,17 @@ def test_languages_and_mixed_spans(spark, odd):
     assert label_languages(odd, train_languages(_empty(spark.createDataFrame(rows, "text string, lang string")))).count() == odd.count()
 
 
+def test_any_number_of_languages(spark, monkeypatch):
+    monkeypatch.setattr(language, "MAX_CELLS", 1 << 16)
+    names = "abcdefghijklmnopqrstuvwxyz"
+    rows = [(f"{a}{b}{a} {b}{a}{a}{b} {a}{a}", a + b) for a in names for b in "xyz"]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    model = train_languages(docs)
+    assert model.weights.size <= 1 << 16 and len(model.languages) == 78
+    found = label_languages(docs, model).collect()
+    assert sum(r.lang_pred == r.lang for r in found) > 60
+
+
 def test_unknown_scripts_count_for_no_language(spark):
     import corpus_pipeline
 
