@@ -90,9 +90,13 @@ def within_edits(a: Column, b: Column, max_edits: int) -> Column:
 def letter_pairs(line: Column) -> Column:
     """For each of 64 buckets, whether the line holds an odd number of letter pairs
     that fall in it.  An edit changes four bits at most."""
-    chars = F.split(line, "")
-    pairs = F.transform(chars, lambda c, i: F.pmod(F.xxhash64(c, F.get(chars, i + 1)), F.lit(64)).cast("int"))
-    return F.aggregate(pairs, F.lit(0).cast("bigint"), lambda bits, at: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), at)))
+
+    def bits(chars: Column) -> Column:
+        pairs = F.transform(chars, lambda c, i: F.pmod(F.xxhash64(c, F.get(chars, i + 1)), F.lit(64)).cast("int"))
+        return F.aggregate(pairs, F.lit(0).cast("bigint"), lambda odd, at: odd.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), at)))
+
+    # The array around the characters has them split once, not for every pair.
+    return F.get(F.transform(F.array(F.split(line, "")), bits), F.lit(0))
 
 
 def _lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
