@@ -122,10 +122,10 @@ def near_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", max_
     found = F.broadcast(live) if live.count() <= MAX_SHARED_KEYS else live
     candidates = materialize(
         keyed.select("doc_id", "place", "line", "h", "g", "k.*").join(found, "key")
-        .groupBy("key", "index", "h", "g", "line").agg(F.min(F.struct("doc_id", "place")).alias("first")),
+        .groupBy("key", "index", "h", "g", "line").agg(F.min(F.struct("doc_id", "place")).alias("first"))
+        .withColumn("pairs", letter_pairs(F.col("line"))),
         "line-candidates",
     )
-    candidates = candidates.withColumn("pairs", letter_pairs(F.col("line")))
     a, b = (
         df.select("key", F.struct("line", "first", "h", "g").alias(side), F.col("pairs").alias(f"pairs_{side}"))
         for df, side in ((candidates.where("index"), "a"), (candidates, "b"))
