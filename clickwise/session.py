@@ -59,7 +59,6 @@ def checkpoint_root(spark: SparkSession) -> str:
         if not re.match(r"local(\[|$)", spark.sparkContext.master):
             raise RuntimeError(f"set {CHECKPOINT_DIR_KEY} to a folder that all machines of the cluster share")
         root = tempfile.mkdtemp(prefix="clickwise-")
-        spark.conf.set(CHECKPOINT_DIR_KEY, root)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root
