@@ -1,9 +1,9 @@
 """Exact removal of byte strings that the corpus holds earlier.
 
-The order of suffixes is induced from a sample of them, as in external induced
-sorting.  Sampled are the suffixes at the smallest gram of each window of
-``length`` bytes; equal windows have it at the same place.  Consecutive windows
-with one sampled suffix form a run.
+Windows of ``length`` bytes are compared by hashes, through a sample of places:
+the smallest gram of each window, which equal windows have at the same place.
+Consecutive windows with one sampled place form a run.  No full suffix order is
+built, as it would need several times the input in disk.
 
 1. Run tuples (gram, content hash, document, place) are sorted externally, by
    merging spilled sorted files through priority queues.  A run whose whole
