@@ -22,7 +22,7 @@ from clickwise.operators import similar_items as si
 from clickwise.operators import split as sp
 from clickwise.operators import trailing as tr
 from clickwise.operators import windows as wn
-from clickwise.plans import consumer, training
+from clickwise.plans import consumer, increments, training
 from clickwise.session import work_dir
 from clickwise.sources import interactions as src
 from clickwise.sources import messages as msg
@@ -475,6 +475,15 @@ def interruptible_consumer_state(spark, data_dir):
     )
 
 
+def incremental_ratings(spark, data_dir):
+    """Stored ratings of the interactions, brought up to date from the topic."""
+    return increments.update_ratings(_interactions(spark, data_dir), _message_stream(spark, data_dir), work_dir(spark, "stored-ratings"))
+
+
+def window_feature_corrections(spark, data_dir):
+    return increments.corrected_window_features(_message_stream(spark, data_dir), work_dir(spark, "stored-windows"))
+
+
 def feature_backfill(spark, data_dir):
     paths = consumer.BackfillPaths(
         decoded=work_dir(spark, "backfill-decoded"),

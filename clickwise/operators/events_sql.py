@@ -162,3 +162,8 @@ SELECT user_id, session_id,
     min(t) FILTER (WHERE event_type = 'purchase' AND t >= a) - any_value(a) AS add_to_cart_to_purchase_us
 FROM begun JOIN own USING (user_id, session_id) GROUP BY user_id, session_id, v, c, a, p
 """
+
+WINDOW_FEATURE_CORRECTIONS = f"""
+SELECT * FROM ({SLIDING_EVENT_COUNTS})
+WHERE "window"['end'] <= (WITH {DECODED_CTE} SELECT max(event_time) FROM accepted) - INTERVAL 30 SECONDS
+"""

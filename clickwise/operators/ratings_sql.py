@@ -323,3 +323,17 @@ SELECT s.user_id, s.item_id, s.rank, count(*) FILTER (WHERE event_type = 'view')
 FROM served s LEFT JOIN accepted e ON e.user_id = s.user_id AND e.item_id = s.item_id AND e.event_time >= TIMESTAMPTZ '2024-03-04 00:00:00+00'
 GROUP BY ALL
 """
+
+INCREMENTAL_RATINGS = "WITH " + DECODED_CTE + rf""",
+rated AS (
+    SELECT user_id, item_id, event_type, event_time FROM accepted
+    UNION ALL SELECT user_id, item_id, event_type, event_time::TIMESTAMPTZ FROM interactions
+),
+weighed AS (
+    SELECT *, {_WEIGHT} AS weight, {_POSITIVE} AS positive FROM rated
+    WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND event_time IS NOT NULL
+)
+SELECT user_id, item_id, least(5.0, sum(weight))::DOUBLE AS rating, max(event_time) AS last_event_time,
+       max(positive)::INTEGER AS is_positive
+FROM weighed WHERE weight > 0 GROUP BY user_id, item_id
+"""

@@ -21,16 +21,18 @@ def sliding_event_counts(
     size: str = settings.WINDOW_SIZE,
     slide: str = settings.WINDOW_SLIDE,
     time_col: str = "event_time",
+    extra: tuple[Column, ...] = (),
 ) -> DataFrame:
     """Per user and window ``[start, start + size)`` (starts aligned to the slide,
     in UTC), the number of events of each counted type.
 
     Events of other types still create their windows, which may be all zero.
+    ``extra`` aggregates are added behind the counts.
     Works on batch input and, after ``withWatermark``, on streaming input.
     """
     slim = events.select("user_id", "event_type", time_col)
     return slim.groupBy("user_id", F.window(F.col(time_col), size, slide).alias("window")).agg(
-        *ev.type_count_aggregates(F.col("event_type"))
+        *ev.type_count_aggregates(F.col("event_type")), *extra
     )
 
 

@@ -59,6 +59,8 @@ CASES = {
     "deduplicated_ratings": ratings_sql.DEDUPLICATED_RATINGS,
     "similar_items": ratings_sql.SIMILAR_ITEMS,
     "recommendation_outcomes": ratings_sql.RECOMMENDATION_OUTCOMES,
+    "incremental_ratings": ratings_sql.INCREMENTAL_RATINGS,
+    "window_feature_corrections": events_sql.WINDOW_FEATURE_CORRECTIONS,
     "feature_backfill": events_sql.SLIDING_EVENT_COUNTS,
     "interaction_capture_stream": events_sql.INTERACTION_PROJECTION,
 }
