@@ -22,7 +22,7 @@ from clickwise.operators import similar_items as si
 from clickwise.operators import split as sp
 from clickwise.operators import trailing as tr
 from clickwise.operators import windows as wn
-from clickwise.plans import consumer, increments, training
+from clickwise.plans import consumer, increments, serving, training
 from clickwise.session import work_dir
 from clickwise.sources import interactions as src
 from clickwise.sources import messages as msg
@@ -372,6 +372,18 @@ def implicit_als_report(spark, data_dir):
     return training.implicit_report(_interactions(spark, data_dir))
 
 
+def als_parameter_search(spark, data_dir):
+    return training.parameter_search(_interactions(spark, data_dir))
+
+
+def recommendation_refresh(spark, data_dir):
+    return serving.refresh_recommendations(_interactions(spark, data_dir), work_dir(spark, "recommendations"))
+
+
+def rolling_backtest(spark, data_dir):
+    return serving.rolling_backtest(_interactions(spark, data_dir))
+
+
 def session_activity_counts(spark, data_dir):
     return wn.session_activity(_accepted(spark, data_dir))
 
@@ -384,6 +396,10 @@ def feature_freshness(spark, data_dir):
     return wn.feature_freshness(_accepted(spark, data_dir), _table(spark, data_dir, "window_features"))
 
 
+def point_in_time_features(spark, data_dir):
+    return wn.point_in_time_features(_accepted(spark, data_dir), _table(spark, data_dir, "window_features"))
+
+
 # --- streams and sinks -------------------------------------------------------
 
 

@@ -167,3 +167,14 @@ WINDOW_FEATURE_CORRECTIONS = f"""
 SELECT * FROM ({SLIDING_EVENT_COUNTS})
 WHERE "window"['end'] <= (WITH {DECODED_CTE} SELECT max(event_time) FROM accepted) - INTERVAL 30 SECONDS
 """
+
+POINT_IN_TIME_FEATURES = "WITH " + DECODED_CTE + r""",
+stored AS (
+    SELECT user_id, "window"['end'] AS feature_window_end, max(views_5m) AS views_5m, max(clicks_5m) AS clicks_5m,
+           max(searches_5m) AS searches_5m, max(add_to_carts_5m) AS add_to_carts_5m, max(purchases_5m) AS purchases_5m
+    FROM window_features WHERE "window"['end'] IS NOT NULL GROUP BY ALL
+)
+SELECT a."partition", a."offset", a.user_id, a.item_id, a.event_type, a.event_time, s.* EXCLUDE (user_id)
+FROM accepted a ASOF LEFT JOIN stored s
+  ON a.user_id = s.user_id AND a.event_time - INTERVAL 30 SECONDS >= s.feature_window_end
+"""

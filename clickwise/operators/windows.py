@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from clickwise import settings
 from clickwise.functions import events as ev
+from clickwise.operators.scan import Running, running_aggregates
 from clickwise.session import materialize
 
 
@@ -97,3 +98,28 @@ def feature_freshness(events: DataFrame, features: DataFrame) -> DataFrame:
     stored = features.groupBy(F.col("user_id").alias("_user")).agg(F.max("window.end").alias("newest_window_end"))
     lag = F.unix_micros("newest_event_time") - F.unix_micros("newest_window_end")
     return newest.join(stored, newest["user_id"] == stored["_user"], "left").select("user_id", "newest_event_time", "newest_window_end", lag.alias("lag_us"))
+
+
+def point_in_time_features(events: DataFrame, features: DataFrame, delay: str = settings.LATENESS, block: str = "1 hour") -> DataFrame:
+    """Each event with the user's stored window features as they were known then:
+    those of the latest window that ended ``delay`` or more before the event.
+
+    feature_window_end and the counts are null where there is none.  Where several rows
+    share a user and window end, each count is the largest of theirs; rows without a
+    user or an end are ignored.  Events and windows are put in one order in time, which
+    is scanned in blocks, so that a very active user is spread over many tasks.
+    """
+    names = list(settings.COUNT_COLUMNS.values())
+    keys = ["partition", "offset", "item_id", "event_type", "event_time"]
+    stored = (
+        features.where(F.col("user_id").isNotNull() & F.col("window.end").isNotNull())
+        .groupBy("user_id", F.col("window.end").alias("feature_window_end")).agg(*[F.max(n).alias(n) for n in names])
+        .select("user_id", (F.col("feature_window_end") + F.expr(f"interval {delay}")).alias("at"), F.struct("feature_window_end", *names).alias("window"))
+    )
+    asked = events.select("user_id", F.col("event_time").alias("at"), F.struct(*keys).alias("event"))
+    timeline = asked.unionByName(stored, allowMissingColumns=True).withColumn("block", F.window("at", block)["start"])
+    # At the same instant a window comes first.
+    seen = running_aggregates(timeline, ["user_id"], ["block"], [F.col("at"), F.col("event").isNotNull()], [Running("known", "max", F.col("window"))])
+    return seen.where(F.col("event").isNotNull()).select(
+        "event.partition", "event.offset", F.col("user_id").cast("int").alias("user_id"), "event.item_id", "event.event_type", "event.event_time", "known.*"
+    )

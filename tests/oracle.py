@@ -11,7 +11,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("event_messages", "interactions", "consumer_state", "model_scores", "rating_splits")
+TABLES = ("event_messages", "interactions", "consumer_state", "model_scores", "rating_splits", "window_features")
 
 
 def duck(data_dir: str):

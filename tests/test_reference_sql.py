@@ -61,6 +61,7 @@ CASES = {
     "recommendation_outcomes": ratings_sql.RECOMMENDATION_OUTCOMES,
     "incremental_ratings": ratings_sql.INCREMENTAL_RATINGS,
     "window_feature_corrections": events_sql.WINDOW_FEATURE_CORRECTIONS,
+    "point_in_time_features": events_sql.POINT_IN_TIME_FEATURES,
     "feature_backfill": events_sql.SLIDING_EVENT_COUNTS,
     "interaction_capture_stream": events_sql.INTERACTION_PROJECTION,
 }
