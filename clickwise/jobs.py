@@ -380,6 +380,14 @@ def recommendation_refresh(spark, data_dir):
     return serving.refresh_recommendations(_interactions(spark, data_dir), work_dir(spark, "recommendations"))
 
 
+def recommendation_update(spark, data_dir):
+    """New recommendations after the topic's events, from a model of the interactions."""
+    model = serving.fit_stored_model(_pairs(spark, data_dir), work_dir(spark, "model"))
+    return serving.update_recommendations(
+        model, incremental_ratings(spark, data_dir), _accepted(spark, data_dir), work_dir(spark, "updated-recommendations")
+    )
+
+
 def rolling_backtest(spark, data_dir):
     return serving.rolling_backtest(_interactions(spark, data_dir))
 

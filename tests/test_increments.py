@@ -116,6 +116,28 @@ def test_best_unseen_items_are_exact(spark):
         assert all(scores[item] == pytest.approx(score, abs=1e-5) for item, score in ranked)
 
 
+def test_new_events_change_recommendations_without_a_fit(spark):
+    before = _interactions(spark).where("user_id > 2")
+    model = serving.fit_stored_model(rt.pair_ratings(before), work_dir(spark, "model"), rank=4, max_iter=3)
+    items = {r.id: np.array(r.features) for r in model.itemFactors.collect()}
+    # User 99 is new, 98 only has an item that the model doesn't know, 97 no weighted event.
+    rows = [(99, 1, "view"), (99, 2, "purchase"), (99, 777, "click"), (5, 3, "click"), (98, 777, "click"), (97, 1, "scroll"), (6, None, "view")]
+    events = spark.createDataFrame([(*r, dt.datetime(2024, 3, 5)) for r in rows], before.schema)
+    ratings = rt.pair_ratings(before.unionByName(events))
+    found = {}
+    for r in serving.update_recommendations(model, ratings, events, work_dir(spark, "updated")).orderBy("user_id", "rank").collect():
+        found.setdefault(r.user_id, []).append((r.item_id, r.score))
+    assert found.keys() == {99, 5}
+    for user, ranked in found.items():
+        rated = {r.item_id: r.rating for r in ratings.where(F.col("user_id") == user).collect()}
+        known = [i for i in rated if i in items]
+        y, r = np.array([items[i] for i in known]), np.array([rated[i] for i in known])
+        x = np.linalg.solve(y.T @ y + 0.2 * len(known) * np.eye(4), y.T @ r)
+        best = sorted((-float(x @ f), i) for i, f in items.items() if i not in rated)[:5]
+        assert [s for _, s in ranked] == pytest.approx([-s for s, _ in best], abs=1e-4)
+        assert not rated.keys() & {i for i, _ in ranked}
+
+
 def test_backtest_does_not_see_the_future(spark):
     rows = _interactions(spark)
     cutoff = dt.datetime(2024, 2, 12, tzinfo=dt.timezone.utc)

@@ -108,3 +108,10 @@ def test_first_unseen_matches_brute_force(spark):
         s = {i for uu, i in seen_rows if uu == u}
         want = [i for _, i in ranking if i not in s][:5]
         assert [r.item_id for r in sorted((r for r in got if r.user_id == u), key=lambda r: r.rank)] == want
+
+
+def test_unknown_test_users_and_items_stop_the_job(spark):
+    rows = [(1, 10, "train"), (1, 11, "test"), (2, 10, "test"), (3, 12, "test"), (4, 13, "validation")]
+    row = sp.missing_from_train(spark.createDataFrame(rows, "user_id int, item_id int, split string")).first()
+    with pytest.raises(sp.SplitError, match="2 users and 2 items"):
+        sp.require_vocabulary(row)
