@@ -6,8 +6,10 @@ digit: another date or price is another fact.  Near lines are found by a segment
 into ``max_edits`` + 1 segments, a line that near must hold at least one
 unchanged.  Segments are indexed by number and line length, and each line
 probes the substrings that could be a segment of a line of its length or
-shorter.  Pairs whose letter pairs differ too much are ruled out, and a banded
-bit-parallel edit distance then verifies the rest, each pair once.
+shorter.  Where very many lines share a segment, what is left of them without it is
+cut into segments again, until few enough meet.  Pairs whose letter pairs differ too
+much are ruled out, and a banded bit-parallel edit distance then verifies the rest,
+each pair once.
 
 Lines travel as hashes.  Texts are only shuffled for candidates and for the
 final rewrite.
@@ -29,27 +31,34 @@ MIN_CHARS = 3 * (MAX_EDITS + 1)
 CHARS_PER_EDIT = MIN_CHARS
 #: Most segment keys that are sent to every executor; more are joined by shuffle.
 MAX_SHARED_KEYS = 1_000_000
+#: Pairs of lines under one segment from which on the lines are told apart by a
+#: second segment.
+MAX_PAIRS = 1_000_000
 
 
-def _with_segment_keys(lines: DataFrame, max_edits: int) -> DataFrame:
+def _with_segment_keys(lines: DataFrame, max_edits: int, text: str = "line", group: str | None = None, places: bool = False) -> DataFrame:
     """``lines`` with a row for each (key, index) pair k of the line: index keys
     name its own segments, the others the substrings that may be a segment of an
     equally long or shorter line.
 
     Segments are equally long; up to ``max_edits`` characters at the end belong to
     none.  Lengths are columns of their own, which keeps the generated code of the
-    keys small enough for the JVM to compile.
+    keys small enough for the JVM to compile.  Keys are equal only within a value of
+    column ``group``, or among lines with the same digits.  With ``places``, k also has
+    the part's begin (from 0) and size.
     """
     parts, keys = max_edits + 1, []
-    lines = lines.withColumn("_chars", F.length("line")).withColumn("_digits", F.xxhash64(F.regexp_replace("line", "[^0-9]+", "")))
+    same = F.col(group) if group else F.xxhash64(F.regexp_replace(text, "[^0-9]+", ""))
+    lines = lines.withColumn("_chars", F.length(text)).withColumn("_same", same)
     lines = lines.withColumns({f"_size{shorter}": F.floor((F.col("_chars") - shorter) / parts).cast("int") for shorter in range(parts)})
     for shorter in range(parts):
         size = F.col(f"_size{shorter}")
         for i in range(parts):
             for shift in range(max(-i, shorter - (max_edits - i)), min(i, shorter + max_edits - i) + 1):
-                key = F.xxhash64("_digits", F.col("_chars") - shorter, F.lit(i), F.substring("line", size * i + (1 + shift), size))
-                keys.append(F.struct(key.alias("key"), F.lit(shorter == 0 and shift == 0).alias("index")))
-    return lines.withColumn("k", F.explode(F.array(*keys))).drop("_chars", "_digits", *[f"_size{shorter}" for shorter in range(parts)])
+                key = F.xxhash64("_same", F.col("_chars") - shorter, F.lit(i), F.substring(text, size * i + (1 + shift), size))
+                place = [(size * i + shift).alias("begin"), size.alias("size")] if places else []
+                keys.append(F.struct(key.alias("key"), F.lit(shorter == 0 and shift == 0).alias("index"), *place))
+    return lines.withColumn("k", F.explode(F.array(*keys))).drop("_chars", "_same", *[f"_size{shorter}" for shorter in range(parts)])
 
 
 def within_edits(a: Column, b: Column, max_edits: int) -> Column:
@@ -126,26 +135,102 @@ def near_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", max_
         .withColumn("pairs", letter_pairs(F.col("line"))),
         "line-candidates",
     )
+    large = materialize(
+        candidates.groupBy("key").agg((F.count_if("index") * F.count("*")).alias("pairs")).where(F.col("pairs") > MAX_PAIRS).select("key"),
+        "large-line-groups",
+    )
+    if large.isEmpty():
+        return _later(_likely_pairs(candidates, candidates, max_edits), max_edits)
+
+    lines = candidates.join(large, "key", "left_semi").select("h", "g", "line", "first", "pairs").distinct()
+    crowded = materialize(
+        _with_segment_keys(lines, max_edits, places=True).select("*", "k.key", "k.index", _without_part("line").alias("rest")).drop("k")
+        .join(large, "key", "left_semi"),
+        "crowded-lines",
+    )
+    # Most lines of a large group of near copies are near its first line.  They
+    # needn't meet each other then, only lines that are still open.
+    side = ("line", "first", "h", "g")
+    heads = crowded.groupBy("key").agg(F.min_by(F.struct(*side, "pairs"), "first").alias("b"))
+    with_first = (
+        crowded.select("key", F.struct(*side, "pairs").alias("a")).join(heads, "key")
+        .where("a.first <> b.first and a.line <> b.line").where(_alike(F.col("a.pairs"), F.col("b.pairs"), max_edits))
+    )
+    found = materialize(_later(with_first, max_edits), "lines-near-the-first")
+    crowded = materialize(crowded.join(found.withColumn("closed", F.lit(True)), ["h", "g"], "left").fillna(False, ["closed"]), "crowded-lines")
+
+    pairs = _likely_pairs(*[candidates.join(large, "key", "left_anti")] * 2, max_edits)
+    for rows in _told_apart(crowded, max_edits):
+        pairs = pairs.union(_likely_pairs(rows.where("not closed"), rows, max_edits)).union(_likely_pairs(rows.where("closed"), rows.where("not closed"), max_edits))
+    return found.union(_later(pairs, max_edits)).distinct()
+
+
+def _without_part(text: str) -> Column:
+    """``text`` without the part whose place k tells."""
+    return F.concat(F.substring(text, F.lit(1), F.col("k.begin")), F.substring(text, F.col("k.begin") + F.col("k.size") + 1, F.length(text)))
+
+
+def _alike(a: Column, b: Column, max_edits: int) -> Column:
+    """Whether letter pairs allow two lines to be near."""
+    return F.bit_count(a.bitwiseXOR(b)) <= 4 * max_edits
+
+
+def _likely_pairs(indexed: DataFrame, probing: DataFrame, max_edits: int) -> DataFrame:
+    """(a, b): lines of both tables that meet under a key and may be near; a is the
+    shorter one.  Equally long lines meet in both directions; once is enough."""
     a, b = (
         df.select("key", F.struct("line", "first", "h", "g").alias(side), F.col("pairs").alias(f"pairs_{side}"))
-        for df, side in ((candidates.where("index"), "a"), (candidates, "b"))
-    )
-    # Equally long lines meet in both directions, and similar ones under several
-    # keys; once is enough.
-    likely = (
-        a.join(b, "key").where("length(a.line) < length(b.line) or length(a.line) = length(b.line) and a.line < b.line")
-        .where(F.bit_count(F.col("pairs_a").bitwiseXOR(F.col("pairs_b"))) <= 4 * max_edits)
-        .groupBy("a.h", "a.g", F.col("b.h").alias("hb"), F.col("b.g").alias("gb")).agg(F.first("a").alias("a"), F.first("b").alias("b"))
+        for df, side in ((indexed.where("index"), "a"), (probing, "b"))
     )
-    shorter, near = F.length("a.line"), F.lit(False)
+    ordered = "a.first <> b.first and (length(a.line) < length(b.line) or length(a.line) = length(b.line) and a.line < b.line)"
+    return a.join(b, "key").where(ordered).where(_alike(F.col("pairs_a"), F.col("pairs_b"), max_edits)).select("a", "b")
+
+
+def _later(pairs: DataFrame, max_edits: int) -> DataFrame:
+    """(h, g) of the later line of each pair (a, b) that is near.  Similar lines meet
+    under several keys; each pair is compared once."""
+    likely = pairs.groupBy("a.h", "a.g", F.col("b.h").alias("hb"), F.col("b.g").alias("gb")).agg(F.first("a").alias("a"), F.first("b").alias("b"))
+    shorter, near = F.least(F.length("a.line"), F.length("b.line")), F.lit(False)
     for edits in range(1, max_edits + 1):
         # Each number of edits is tried only for lines that may have no more.
         most = shorter < (edits + 1) * CHARS_PER_EDIT if edits < max_edits else F.lit(True)
         near = near | (most & (shorter >= edits * CHARS_PER_EDIT if edits > 1 else F.lit(True)) & within_edits(F.col("a.line"), F.col("b.line"), edits))
-    later = F.when(F.col("a.first") > F.col("b.first"), F.col("a")).otherwise(F.col("b"))
+    later = F.when(F.col("a.first") > F.col("b.first"), F.struct("a.h", "a.g")).otherwise(F.struct("b.h", "b.g"))
     return likely.where(near).select(later.alias("later")).select("later.h", "later.g").distinct()
 
 
+def _meetings(rows: DataFrame, *keys: str) -> DataFrame:
+    """How many pairs with an open line each key would compare, where there are any."""
+    closed = F.count_if(F.col("index") & F.col("closed")) * F.count_if("closed")
+    different = F.min("h") != F.max("h")
+    return rows.groupBy(*keys).agg((F.count_if("index") * F.count("*") - closed).alias("meetings"), different.alias("different")).where("meetings > 0 and different").drop("different")
+
+
+def _told_apart(rows: DataFrame, max_edits: int) -> list[DataFrame]:
+    """``rows`` under keys that fewer lines share.
+
+    Near lines with a common part are as near without it, so what is left of them
+    (``rest``) has a common segment, too.  A group takes its finer keys if they at
+    least halve the pairs, which ends the search; no near pair is lost.
+    """
+    done = []
+    while True:
+        groups = materialize(_meetings(rows, "key"), "line-groups")
+        done.append(rows.join(groups.where(F.col("meetings") <= MAX_PAIRS), "key", "left_semi"))
+        large = groups.where(F.col("meetings") > MAX_PAIRS)
+        if large.isEmpty():
+            return done
+        parents = rows.join(large, "key", "left_semi").withColumnsRenamed({"key": "parent", "index": "indexed"})
+        finer = _with_segment_keys(parents, max_edits, "rest", "parent", places=True).withColumn("rest", _without_part("rest"))
+        finer = materialize(finer.select("*", "k.key", (F.col("k.index") & F.col("indexed")).alias("index")).drop("k", "indexed"), "finer-line-keys")
+        live = materialize(_meetings(finer, "parent", "key"), "finer-line-groups")
+        cost = live.groupBy(F.col("parent").alias("key")).agg(F.sum("meetings").alias("finer"))
+        split = materialize(large.join(cost, "key", "left").select("key", (2 * F.coalesce("finer", F.lit(0)) <= F.col("meetings")).alias("split")), "split-line-groups")
+        done.append(rows.join(split.where("not split"), "key", "left_semi"))
+        parted = split.where("split").select(F.col("key").alias("parent"))
+        rows = finer.join(live.join(parted, "parent", "left_semi"), ["parent", "key"], "left_semi").drop("parent")
+
+
 def deduplicate_lines(
     docs: DataFrame,
     doc_id: str = "doc_id",

@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from clickwise.llm import language, repeats, simhash, urls
+from clickwise.llm import language, line_dedup, repeats, simhash, urls
 from clickwise.llm.contamination import find_contamination
 from clickwise.llm.language import label_languages, train_languages
 from clickwise.llm.line_dedup import deduplicate_lines, within_edits
@@ -310,7 +310,9 @@ def test_edit_distance_within_a_band(spark, most):
     assert len({r.near for r in got}) == 2
 
 
-def test_line_dedup_matches_brute_force(spark, odd):
+@pytest.mark.parametrize("most_pairs", [line_dedup.MAX_PAIRS, 12])
+def test_line_dedup_matches_brute_force(spark, odd, monkeypatch, most_pairs):
+    monkeypatch.setattr(line_dedup, "MAX_PAIRS", most_pairs)
     rng = random.Random(6)
     lines = [_text(rng, 6)[:34] for _ in range(8)]
 
