@@ -33,7 +33,7 @@ CHARS_PER_EDIT = MIN_CHARS
 MAX_SHARED_KEYS = 1_000_000
 #: Pairs of lines under one segment from which on the lines are told apart by a
 #: second segment.
-MAX_PAIRS = 1_000_000
+MAX_PAIRS = 250_000
 
 
 def _with_segment_keys(lines: DataFrame, max_edits: int, text: str = "line", group: str | None = None, places: bool = False) -> DataFrame:
@@ -210,8 +210,10 @@ def _told_apart(rows: DataFrame, max_edits: int) -> list[DataFrame]:
     """``rows`` under keys that fewer lines share.
 
     Near lines with a common part are as near without it, so what is left of them
-    (``rest``) has a common segment, too.  A group takes its finer keys if they at
-    least halve the pairs, which ends the search; no near pair is lost.
+    (``rest``) has a common segment, too.  No near pair is lost.  A long common part
+    spans several segments, so a group goes on with finer keys even where these don't
+    yet lower the number of pairs, but not where they raise it, as among near copies
+    and when nothing is left to cut.
     """
     done = []
     while True:
@@ -225,7 +227,7 @@ def _told_apart(rows: DataFrame, max_edits: int) -> list[DataFrame]:
         finer = materialize(finer.select("*", "k.key", (F.col("k.index") & F.col("indexed")).alias("index")).drop("k", "indexed"), "finer-line-keys")
         live = materialize(_meetings(finer, "parent", "key"), "finer-line-groups")
         cost = live.groupBy(F.col("parent").alias("key")).agg(F.sum("meetings").alias("finer"))
-        split = materialize(large.join(cost, "key", "left").select("key", (2 * F.coalesce("finer", F.lit(0)) <= F.col("meetings")).alias("split")), "split-line-groups")
+        split = materialize(large.join(cost, "key", "left").select("key", (F.coalesce("finer", F.lit(0)) <= 1.25 * F.col("meetings")).alias("split")), "split-line-groups")
         done.append(rows.join(split.where("not split"), "key", "left_semi"))
         parted = split.where("split").select(F.col("key").alias("parent"))
         rows = finer.join(live.join(parted, "parent", "left_semi"), ["parent", "key"], "left_semi").drop("parent")
