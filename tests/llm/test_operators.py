@@ -351,6 +351,17 @@ def test_lines_with_a_common_opening(spark):
     assert found == set(range(3000, 3020))
 
 
+def test_unshared_segments_go_before_the_shuffle(spark, monkeypatch):
+    rows = spark.range(20_000).select(F.xxhash64("id").alias("key"), "id")
+    few = line_dedup._with_likely_key(rows, rows.where("id < 500").select("key"))
+    assert few.where("id < 500").count() == 500 and few.count() < 600
+    # Made-up lines.
+    lines = ["the harbour opened at noon", "the harbour opens at noon", "nobody came to the market", "rain fell over the old town"]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id int, text string")
+    monkeypatch.setattr(line_dedup, "MAX_SHARED_KEYS", 0)
+    assert [r.doc_id for r in deduplicate_lines(docs).where("n_removed_lines > 0").collect()] == [1]
+
+
 def test_contamination_finds_new_parameters(spark, odd):
     # A made-up question and variants of it.
     item = "A train leaves Boston at 40 mph and another train leaves Denver at 60 mph so when do the two of them meet on the way from Boston"
