@@ -14,6 +14,7 @@ from clickwise.operators import events as evops
 from clickwise.operators import factorization as fz
 from clickwise.operators import ratings as rt
 from clickwise.operators import windows as wn
+from clickwise.operators.best_items import best_items
 from clickwise.plans import increments, serving, training
 from clickwise.session import work_dir
 from clickwise.sources.messages import MESSAGE_SCHEMA
@@ -116,6 +117,20 @@ def test_best_unseen_items_are_exact(spark):
         assert all(scores[item] == pytest.approx(score, abs=1e-5) for item, score in ranked)
 
 
+@pytest.mark.parametrize("k, block", [(3, 2), (3, 50), (12, 5), (60, 7)])
+def test_best_items_with_equal_scores(spark, k, block):
+    rng = random.Random(k)
+    users, items = ({i: [float(rng.randrange(-2, 3)) for _ in range(3)] for i in range(n)} for n in (1100, 40))
+    seen = {(rng.randrange(5), rng.randrange(45)) for _ in range(150)}
+    tables = [spark.createDataFrame(list(side.items()), "id int, features array<float>") for side in (users, items)]
+    found = {}
+    for r in best_items(*tables, k, spark.createDataFrame(list(seen), "user_id int, item_id int"), block).orderBy("user_id", "rank").collect():
+        found.setdefault(r.user_id, []).append((-r.score, r.item_id))
+    for user, x in users.items():
+        scored = sorted((-sum(a * b for a, b in zip(x, y)), item) for item, y in items.items() if (user, item) not in seen)
+        assert found.get(user, []) == scored[:k]
+
+
 def test_new_events_change_recommendations_without_a_fit(spark):
     before = _interactions(spark).where("user_id > 2")
     model = serving.fit_stored_model(rt.pair_ratings(before), work_dir(spark, "model"), rank=4, max_iter=3)
