@@ -21,6 +21,7 @@ from __future__ import annotations
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
+from operator import itemgetter
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -109,39 +110,41 @@ def seed_rows(saved: DataFrame) -> DataFrame:
 
 def _update(window_us: int, lateness_us: int):
     names = [t for t, _ in _TYPES]
+    read, written = [f.name for f in INPUT_SCHEMA.fields[1:]], [f.name for f in OUTPUT_SCHEMA.fields]
 
     def update(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(chunks), ignore_index=True).sort_values(["src", "partition", "offset"], kind="stable")
+        # Most users have few rows, for which plain lists take a fraction of the time.
+        rows = sorted((r for chunk in chunks for r in zip(*(chunk[c].tolist() for c in read))), key=itemgetter(0, 1, 2))
         fresh = not state.exists
         m, types, times = (None, [], []) if fresh else state.get
         m, types, times = None if m is None else int(m), list(types), [int(t) for t in times]
         counts, begin, out = Counter(types), 0, []
-        for r in rows.itertuples(index=False):
-            if r.src == 0:
+        for src, partition, offset, event_type, t, saved_max, saved_types, saved_times in rows:
+            if src == 0:
                 if fresh:
-                    m = int(r.saved_max)
-                    saved = sorted(zip([int(x) for x in r.saved_times], list(r.saved_types)), key=lambda e: e[0])
+                    m = int(saved_max)
+                    saved = sorted(zip([int(x) for x in saved_times], list(saved_types)), key=lambda e: e[0])
                     times, types = [t for t, _ in saved], [n for _, n in saved]
                     counts, fresh = Counter(types), False
                 continue
             fresh = False
-            t = int(r.t)
+            t = int(t)
             m = t if m is None else max(m, t)
             late = t < m - lateness_us
             if not late:
                 # After every retained event with time <= t (stable by arrival).
                 i = bisect_right(times, t, begin)
                 times.insert(i, t)
-                types.insert(i, r.event_type)
-                counts[r.event_type] += 1
+                types.insert(i, event_type)
+                counts[event_type] += 1
                 # Expired events stay in the lists until the end, before begin.
                 while times[begin] < m - window_us:
                     counts[types[begin]] -= 1
                     begin += 1
-            out.append((r.partition, r.offset, int(key[0]), r.event_type, t, m, late, *(counts[n] for n in names)))
+            out.append((partition, offset, int(key[0]), event_type, t, m, late, *(counts[n] for n in names)))
         if m is not None:
             state.update((m, types[begin:], times[begin:]))
-        yield pd.DataFrame(out, columns=[f.name for f in OUTPUT_SCHEMA.fields])
+        yield pd.DataFrame({c: list(v) for c, v in zip(written, zip(*out))} if out else {c: [] for c in written})
 
     return update
 
