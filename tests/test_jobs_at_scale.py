@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import sys
 import tempfile
 import time
 
@@ -108,6 +109,26 @@ def test_trailing_state_takes_linear_time():
     assert seconds(40_000) < 40 * max(seconds(4000), 0.004)
 
 
+def test_users_with_few_events_take_few_steps():
+    import pandas as pd
+
+    rows = pd.DataFrame({"src": 1, "partition": 0, "offset": range(3), "event_type": "view", "t": range(3), "saved_max": None, "saved_types": None, "saved_times": None})
+    update, calls = _update(10**9, 0), 0
+
+    def count(frame, event, arg):
+        nonlocal calls
+        calls += event in ("call", "c_call")
+
+    profile = sys.getprofile()
+    sys.setprofile(count)
+    try:
+        (out,) = update((1,), iter([rows[2:], rows[:2]]), _State())
+    finally:
+        sys.setprofile(profile)
+    assert out["offset"].tolist() == [0, 1, 2] and out["views_5m"].tolist() == [1, 2, 3]
+    assert calls < 2500
+
+
 @pytest.mark.parametrize("text", ['{"a":1} more', '{"a":1}}', '{"a":1}{"b":2}', '{"a":1},"end":1}', "", "{bad"])
 def test_text_after_the_object_is_rejected(spark, text):
     row = (None, bytearray(text.encode()), "t", 0, 1, dt.datetime(2024, 1, 1, tzinfo=UTC))
