@@ -177,6 +177,19 @@ def test_similar_pairs_share_a_signature():
                 assert len(np.intersect1d(signatures(a), signatures(b)))
 
 
+@pytest.mark.parametrize("group", [similar_sets.MAX_GROUP, 20])
+def test_near_copies_are_not_paired_with_each_other(spark, monkeypatch, group):
+    monkeypatch.setattr(similar_sets, "MAX_GROUP", group)
+    # Made-up sets with one signature, all similar, in components of their own.
+    common = np.arange(1, 200, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    sets = [np.sort(np.append(common, np.uint64(i << 20))) for i in range(1, 61)]
+    groups = spark.createDataFrame([(1, i, i, len(s), bytearray(sketch(s))) for i, s in enumerate(sets)], "key bigint, node bigint, component bigint, n bigint, sketch binary")
+    few = similar_sets._candidates(groups, 80, spanning=True)
+    assert few.count() < (60 if group > 60 else 60 * 6)
+    assert len({r.component for r in connected_components(few).collect()}) == 1
+    assert similar_sets._candidates(groups, 80).count() == 60 * 59 // 2
+
+
 def test_similar_sets_of_odd_rows(spark, rows, docs):
     found = group_similar_sets(docs).collect()
     assert len(found) == len(rows)
