@@ -30,7 +30,7 @@ placed before the first real block.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickwise import settings
@@ -48,8 +48,9 @@ def _check(lateness_us: int, window_us: int) -> None:
         raise ValueError("the per-user lateness must not exceed the trailing window")
 
 
-def _events(events: DataFrame, arrival_block: int) -> DataFrame:
+def _events(events: DataFrame, arrival_block: int, keep: tuple[str, ...] = ()) -> DataFrame:
     return events.select(
+        *keep,
         "partition",
         "offset",
         "user_id",
@@ -82,10 +83,12 @@ def with_user_watermark(
     saved: DataFrame | None = None,
     lateness_us: int = settings.TRAILING_LATENESS_US,
     arrival_block: int = 1 << 16,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Accepted events plus ``_uid``, ``_t`` (micros), ``_M`` (running max, micros),
-    ``is_late`` and the ``max_event_time`` / ``watermark`` timestamps."""
-    ev = materialize(_events(events, arrival_block))
+    ``is_late`` and the ``max_event_time`` / ``watermark`` timestamps.  ``keep`` names
+    further columns to keep."""
+    ev = materialize(_events(events, arrival_block, keep))
     seeds = None
     if saved is not None:
         seeds = _seed(saved, [F.col("user_id").cast("bigint").alias("_uid"), F.unix_micros("max_event_time").alias("_M")])
@@ -223,21 +226,58 @@ def user_state_snapshot(
         )
         last = last.unionByName(saved.select(F.col("user_id").cast("bigint").alias("_uid"), F.unix_micros("max_event_time").alias("_t")))
     final_m = last.groupBy("_uid").agg(F.max("_t").alias("_final"))
+    uid = F.col("_uid") if saved is not None else F.col("_uid").cast("int")
+    return _states(kept, final_m, ["_uid"], window_us, lateness_us).withColumn("_uid", uid).withColumnRenamed("_uid", "user_id")
+
+
+def user_state_changes(
+    events: DataFrame,
+    saved: DataFrame,
+    window_us: int = settings.TRAILING_WINDOW_US,
+    lateness_us: int = settings.TRAILING_LATENESS_US,
+    arrival_block: int = 1 << 16,
+) -> DataFrame:
+    """The state of each user after each part of the events that has one of theirs.
+
+    ``events`` come with a number ``part`` that never falls in arrival order.  A row is
+    (user_id, part) and what ``user_state_snapshot`` would give for the user after the
+    events up to that part.  All parts are computed together.
+    """
+    _check(lateness_us, window_us)
+    st = with_user_watermark(events, saved, lateness_us, arrival_block, keep=("part",))
+    own = saved.join(events.select(F.col("user_id").cast("bigint").alias("user_id")), "user_id", "left_semi")
+    kept = st.where(~F.col("is_late")).select(
+        "_uid", "event_type", "_t", F.lit(1).alias("_src"), "partition", "offset", F.lit(0).alias("_pos"), F.col("part").alias("_since")
+    ).unionByName(
+        _saved_events(own).select(
+            "_uid", "event_type", "_t", F.lit(0).alias("_src"), F.lit(-1).alias("partition"),
+            F.lit(-1).cast("bigint").alias("offset"), "_pos", F.lit(-1).alias("_since"),
+        )
+    )
+    final_m = st.groupBy("_uid", "part").agg(F.max("_M").alias("_final"))
+    return _states(kept, final_m, ["_uid", "part"], window_us, lateness_us, F.col("_since") <= F.col("part")).withColumnRenamed("_uid", "user_id")
+
+
+def _states(kept: DataFrame, final_m: DataFrame, keys: list[str], window_us: int, lateness_us: int, arrived: Column | None = None) -> DataFrame:
+    """The state for each row (keys, _final) of ``final_m``, from the events ``kept``
+    that have ``arrived``."""
+
     # Only events of a user's last two buckets can be retained.  Joining on the
     # bucket as well spreads a very active user over many tasks.
     def bucket(t):
         return F.floor(t / F.lit(window_us + 1)).cast("bigint")
 
-    recent = final_m.select("_uid", "_final", F.explode(F.array(bucket(F.col("_final")), bucket(F.col("_final")) - 1)).alias("_bucket"))
+    recent = final_m.select(*keys, "_final", F.explode(F.array(bucket(F.col("_final")), bucket(F.col("_final")) - 1)).alias("_bucket"))
     retained = (
         kept.withColumn("_bucket", bucket(F.col("_t"))).join(recent, ["_uid", "_bucket"], "inner")
         .where(F.col("_t") >= F.col("_final") - F.lit(window_us))
     )
-    lists = retained.groupBy("_uid").agg(
+    if arrived is not None:
+        retained = retained.where(arrived)
+    lists = retained.groupBy(*keys).agg(
         F.sort_array(F.collect_list(F.struct("_t", "_src", "partition", "offset", "_pos", "event_type"))).alias("_ev"),
         *[F.count_if(F.col("event_type") == F.lit(t)).alias(name) for t, name in _TYPES],
     )
-    snap = final_m.join(lists, "_uid", "left")
     events_col = F.coalesce(
         F.transform(
             F.col("_ev"),
@@ -245,9 +285,8 @@ def user_state_snapshot(
         ),
         F.array().cast("array<struct<event_type:string,event_time:timestamp>>"),
     )
-    uid = F.col("_uid") if saved is not None else F.col("_uid").cast("int")
-    return snap.select(
-        uid.alias("user_id"),
+    return final_m.join(lists, keys, "left").select(
+        *keys,
         events_col.alias("events"),
         F.timestamp_micros(F.col("_final")).alias("max_event_time"),
         F.timestamp_micros(F.col("_final") - F.lit(lateness_us)).alias("watermark"),

@@ -100,52 +100,74 @@ class ConsumerInterrupted(RuntimeError):
     """The consumer was asked to stop, and its state is saved."""
 
 
-def saved_versions(spark: SparkSession, path: str) -> list[tuple[int, int]]:
-    """(batch, part) of every complete save under ``path``, oldest first."""
+def _whole_saves(spark: SparkSession, path: str) -> list[tuple[int, int]]:
+    """(batch, part) of the saves under ``path`` with the state of all users, oldest first."""
     pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/batch=*/part=*/_SUCCESS")
     found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
     names = [str(f.getPath().getParent()).split("/")[-2:] for f in found]
     return sorted((int(batch.removeprefix("batch=")), int(part.removeprefix("part="))) for batch, part in names)
 
 
-def read_version(spark: SparkSession, path: str, version: tuple[int, int]) -> DataFrame:
-    """The per-user state of one save."""
-    return spark.read.parquet("{}/batch={}/part={}".format(path, *version))
+def saved_versions(spark: SparkSession, path: str) -> list[tuple[int, int]]:
+    """(batch, part) of every complete save under ``path``, oldest first."""
+    # The changes of the parts before a whole save are stored before it.
+    last = dict(_whole_saves(spark, path))
+    return [(batch, part) for batch in sorted(last) for part in range(last[batch] + 1)]
 
 
-def _parts(accepted: DataFrame, save_every: int) -> list:
-    """Conditions that cut events, in arrival order, into parts of at least
-    ``save_every`` messages, the last one excepted."""
-    block = F.floor(F.col("offset") / F.lit(save_every))
+def read_version(spark: SparkSession, path: str, version: tuple[int, int]) -> DataFrame:
+    """The per-user state of one save."""
+    whole = _whole_saves(spark, path)
+    if version in whole:
+        return spark.read.parquet("{}/batch={}/part={}".format(path, *version))
+    before, (batch, after) = max(v for v in whole if v < version), min(v for v in whole if v > version)
+    changes = spark.read.parquet(f"{path}/batch={batch}/changes={after}").where(F.col("part") <= version[1])
+    state = read_version(spark, path, before)
+    newest = changes.groupBy("user_id").agg(F.max_by(F.struct(*[c for c in state.columns if c != "user_id"]), "part").alias("new"))
+    return state.join(newest, "user_id", "left_anti").unionByName(newest.select("user_id", "new.*"))
+
+
+def _numbered(accepted: DataFrame, save_every: int) -> tuple[DataFrame, list[int]]:
+    """Events with the number ``part`` of their part, and the size of each part.  Parts
+    follow each other in arrival order and have at least ``save_every`` events, the last
+    one excepted."""
+    block = F.floor(F.col("offset") / F.lit(save_every)).cast("bigint")
     counts = accepted.groupBy("partition", block.alias("block")).count().orderBy("partition", "block").collect()
-    ends, held = [], 0
+    numbers, sizes = [], [0]
     for r in counts:
-        held += r["count"]
-        if held >= save_every:
-            ends.append((r["partition"], (r["block"] + 1) * save_every))
-            held = 0
-    arrival = F.struct("partition", "offset")
-    limits = [F.struct(F.lit(p).cast("int").alias("partition"), F.lit(o).cast("bigint").alias("offset")) for p, o in ends]
-    if held or not ends:
-        limits.append(None)
-    return [
-        (arrival >= low if low is not None else F.lit(True)) & (arrival < high if high is not None else F.lit(True))
-        for low, high in zip([None, *limits], limits)
-    ]
+        if sizes[-1] >= save_every:
+            sizes.append(0)
+        sizes[-1] += r["count"]
+        numbers.append((r["partition"], r["block"], len(sizes) - 1))
+    parts = accepted.sparkSession.createDataFrame(numbers, "partition int, block bigint, part int")
+    return accepted.withColumn("block", block).join(F.broadcast(parts), ["partition", "block"]).drop("block"), sizes
+
+
+def _newest(accepted: DataFrame, *keys: str) -> DataFrame:
+    """The position of the last event of each user (and of each value of ``keys``)."""
+    return accepted.groupBy(F.col("user_id").cast("bigint").alias("user_id"), *keys).agg(F.max(F.struct("partition", "offset")).alias("newest"))
 
 
 def _next_state(accepted: DataFrame, state: DataFrame, lateness_us: int) -> DataFrame:
     """The state after more accepted events, with each user's last position."""
-    newest = accepted.groupBy(F.col("user_id").cast("bigint").alias("user_id")).agg(F.max(F.struct("partition", "offset")).alias("newest"))
     before = state.select("user_id", "last_partition", "last_offset")
     return (
         trailing.user_state_snapshot(accepted, state, lateness_us=lateness_us)
-        .join(before, "user_id", "left").join(newest, "user_id", "left")
+        .join(before, "user_id", "left").join(_newest(accepted), "user_id", "left")
         .withColumn("last_partition", F.coalesce("newest.partition", "last_partition"))
         .withColumn("last_offset", F.coalesce("newest.offset", "last_offset")).drop("newest")
     )
 
 
+def _changes(accepted: DataFrame, state: DataFrame, lateness_us: int) -> DataFrame:
+    """The states after each ``part`` of the events, of the users with an event in it."""
+    return (
+        trailing.user_state_changes(accepted, state, lateness_us=lateness_us)
+        .join(_newest(accepted, "part"), ["user_id", "part"])
+        .select("*", F.col("newest.partition").alias("last_partition"), F.col("newest.offset").alias("last_offset")).drop("newest")
+    )
+
+
 def run_resumable_consumer(
     messages: DataFrame,
     first_state: DataFrame,
@@ -160,29 +182,46 @@ def run_resumable_consumer(
     """Keep per-user state up to date from a message stream; returns the last save.
 
     The state is saved under ``path`` after every micro-batch and within it after
-    every ``save_every`` accepted events.  A save is a folder of its own, named by
-    its micro-batch and part, and counts only once it is complete: state and position
-    can't get apart.  A restart with the same folders repeats the unfinished
-    micro-batch from its last save on.  ``first_state`` is used while there is none.
-
-    When ``stop`` is set or the wait is interrupted, the part in progress is finished
+    every ``save_every`` accepted events.  A save is named by its micro-batch and part,
+    and counts only once it is complete: state and position can't get apart.  A restart
+    with the same folders repeats the unfinished micro-batch from its last save on.
+    ``first_state`` is used while there is none.
+
+    Where the state has more users than a part has events, parts are worked through
+    together until they have as many.  Only the last of these saves holds all users, the
+    others those that changed, so that the work grows with the events, however often
+    the state is saved.  A restart then repeats no more events than there are users,
+    and a part.
+
+    When ``stop`` is set or the wait is interrupted, the parts in progress are finished
     and saved, and ConsumerInterrupted or the interrupt is raised.
     """
     spark = messages.sparkSession
     stop = stop or threading.Event()
 
     def save(df: DataFrame, batch_id: int) -> None:
-        accepted = materialize(evops.accepted_events(df), "accepted")
-        for number, part in enumerate(_parts(accepted, save_every)):
-            done = saved_versions(spark, path)
-            if (batch_id, number) in done:
-                continue
+        accepted, sizes = _numbered(materialize(evops.accepted_events(df), "accepted"), save_every)
+        done = saved_versions(spark, path)
+        begin = sum(batch == batch_id for batch, _ in done)
+        while begin < len(sizes):
             if stop.is_set():
-                raise ConsumerInterrupted(f"stopped before part {number} of micro-batch {batch_id}")
-            state = read_version(spark, path, done[-1]) if done else first_state.select(
-                "*", F.lit(None).cast("int").alias("last_partition"), F.lit(None).cast("bigint").alias("last_offset")
-            )
-            _next_state(accepted.where(part), state, lateness_us).write.mode("overwrite").parquet(f"{path}/batch={batch_id}/part={number}")
+                raise ConsumerInterrupted(f"stopped before part {begin} of micro-batch {batch_id}")
+            end, users = begin, 0
+            if done:
+                state = read_version(spark, path, done[-1])
+                users = state.count()
+            else:
+                state = first_state.select(
+                    "*", F.lit(None).cast("int").alias("last_partition"), F.lit(None).cast("bigint").alias("last_offset")
+                )
+            while end + 1 < len(sizes) and sum(sizes[begin : end + 1]) < users:
+                end += 1
+            events = accepted.where(F.col("part").between(begin, end))
+            if begin < end:
+                earlier = events.where(F.col("part") < end)
+                _changes(earlier, state, lateness_us).write.mode("overwrite").parquet(f"{path}/batch={batch_id}/changes={end}")
+            _next_state(events, state, lateness_us).write.mode("overwrite").parquet(f"{path}/batch={batch_id}/part={end}")
+            done, begin = [(batch_id, end)], end + 1
 
     w = messages.writeStream.foreachBatch(save).option("checkpointLocation", checkpoint)
     query = (w.trigger(availableNow=True) if available_now else w.trigger(processingTime=trigger_interval)).start()

@@ -148,3 +148,26 @@ def test_consumer_resumes_from_its_last_save(spark, sf0001, monkeypatch):
     assert _rows(final.drop("last_partition", "last_offset")) == _rows(trailing.user_state_snapshot(accepted, first))
     newest = {r.user_id: (r.p.partition, r.p.offset) for r in accepted.groupBy("user_id").agg(F.max(F.struct("partition", "offset")).alias("p")).collect()}
     assert {r.user_id: (r.last_partition, r.last_offset) for r in final.collect() if r.last_offset is not None} == newest
+
+
+def test_saves_between_whole_ones_hold_the_state_at_their_position(spark, sf0001, monkeypatch):
+    """With more users than events between saves, the whole state is computed less
+    often than it is saved, and every save still gives it."""
+    messages, first = jobs._messages(spark, sf0001), jobs._table(spark, sf0001, "consumer_state")
+    topic, path = work_dir(spark, "topic"), work_dir(spark, "versions")
+    messages.coalesce(1).write.parquet(topic)
+    computed, step = [], consumer._next_state
+    monkeypatch.setattr(consumer, "_next_state", lambda *args: computed.append(1) or step(*args))
+    stream = spark.readStream.schema(MESSAGE_SCHEMA).parquet(topic)
+    final = consumer.run_resumable_consumer(stream, first, path, work_dir(spark, "checkpoint"), save_every=15)
+    versions = consumer.saved_versions(spark, path)
+    assert len(versions) > 30 and len(computed) < len(versions) / 2
+
+    accepted = evops.accepted_events(messages)
+    assert _rows(final.drop("last_partition", "last_offset")) == _rows(trailing.user_state_snapshot(accepted, first))
+    for version in versions[2:12:7]:
+        saved = consumer.read_version(spark, path, version)
+        last = max((r.last_partition, r.last_offset) for r in saved.where("last_offset is not null").collect())
+        seen = accepted.where(f"partition < {last[0]} or partition = {last[0]} and offset <= {last[1]}")
+        assert seen.count() >= 15 * (version[1] + 1)
+        assert _rows(saved.drop("last_partition", "last_offset")) == _rows(trailing.user_state_snapshot(seen, first))
