@@ -190,6 +190,21 @@ def test_near_copies_are_not_paired_with_each_other(spark, monkeypatch, group):
     assert similar_sets._candidates(groups, 80).count() == 60 * 59 // 2
 
 
+def test_texts_of_sets_are_picked_without_a_shuffle(spark):
+    docs = spark.range(2000).selectExpr("id AS doc_id", "CAST(CONCAT('text ', id) AS BINARY) AS text")
+    sets = docs.selectExpr("doc_id", "doc_id DIV 2 AS node")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as on large tables
+    try:
+        texts = similar_sets._texts_with(sets.where("node < 10").select("node").distinct(), docs, sets)
+        before_filter = texts._jdf.queryExecution().executedPlan().toString().split("BroadcastExchange")[0]
+        assert "BroadcastHashJoin" in before_filter and "Exchange" not in before_filter
+        found = {bytes(r.text) for r in texts.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert {b"text %d" % (2 * node) for node in range(10)} <= found and len(found) < 20
+
+
 def test_similar_sets_of_odd_rows(spark, rows, docs):
     found = group_similar_sets(docs).collect()
     assert len(found) == len(rows)
