@@ -16,6 +16,7 @@ from clickwise.llm.components import connected_components
 from clickwise.llm.divergence import source_divergence
 from clickwise.llm.search import search_documents
 from clickwise.llm.similar_sets import group_similar_sets, shingle_set, signatures, sketch
+from clickwise.session import materialize
 
 WORDS = "the of and to in river Stone cloud paper seven green light under walks slowly Été 12 x9".split()
 
@@ -190,6 +191,27 @@ def test_near_copies_are_not_paired_with_each_other(spark, monkeypatch, group):
     assert similar_sets._candidates(groups, 80).count() == 60 * 59 // 2
 
 
+def test_sketches_are_shuffled_by_signature_once(spark, monkeypatch, capsys):
+    shuffled = []
+
+    def written(df, name="intermediate"):
+        if name == "set-candidates":
+            df.explain("formatted")
+            exchanges = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+            shuffled.append(sum("key#" in columns and "sketch#" in columns for columns in exchanges))
+        return materialize(df, name)
+
+    monkeypatch.setattr(similar_sets, "materialize", written)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as on large tables
+    try:
+        docs = spark.createDataFrame(list(enumerate(_near_copies(random.Random(8))[:8])), "doc_id bigint, text string")
+        group_similar_sets(docs)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert shuffled and set(shuffled) == {1}
+
+
 def test_texts_of_sets_are_picked_without_a_shuffle(spark):
     docs = spark.range(2000).selectExpr("id AS doc_id", "CAST(CONCAT('text ', id) AS BINARY) AS text")
     sets = docs.selectExpr("doc_id", "doc_id DIV 2 AS node")
